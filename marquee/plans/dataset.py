@@ -1,0 +1,44 @@
+"""Typed views of one data folder, shared by the jobs."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marquee.operators.catalog import current_catalog
+from marquee.sinks.store import Store
+from marquee.sources import lines as line_parsers
+from marquee.sources.tables import read_table
+
+
+class Dataset:
+    """The raw tables of a data folder and the typed rows parsed from them.
+
+    Nothing here runs a job: every property is a lazy DataFrame, so each job
+    plans its own scan and Catalyst prunes the columns it does not use.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    @cached_property
+    def store(self) -> Store:
+        return Store.for_dataset(self.spark, self.data_dir)
+
+    def movies(self, keep_position: bool = False) -> DataFrame:
+        return line_parsers.load_movies(self.table("movie_lines"), keep_position)
+
+    def ratings(self, keep_position: bool = False) -> DataFrame:
+        return line_parsers.load_ratings(self.table("rating_lines"), keep_position)
+
+    def tags(self, keep_position: bool = False) -> DataFrame:
+        return line_parsers.load_tags(self.table("tag_lines"), keep_position)
+
+    def catalog(self) -> DataFrame:
+        """Current catalog: one row per mid from its latest valid line."""
+        return current_catalog(self.movies(keep_position=True))
