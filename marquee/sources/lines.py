@@ -69,11 +69,14 @@ def parse_lines(lines: DataFrame, fmt: LineFormat) -> DataFrame:
     parts = lines.select(
         *LINE_COLUMNS, split_keep_empty(F.col("value"), fmt.separator).alias("_parts")
     )
-    trimmed = parts.select(
-        *LINE_COLUMNS,
+    # The fields are produced by a one-row `inline`: the optimizer cannot push
+    # the validity filter below a generator, so each line is split and trimmed
+    # once instead of once per reference in the filter and the projection.
+    fields = F.struct(
         F.size("_parts").alias("_n"),
         *[trim_controls(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(fmt.width)],
     )
+    trimmed = parts.select(*LINE_COLUMNS, F.inline(F.array(fields)))
     typed = []
     integer_checks = []
     score_checks = []

@@ -9,7 +9,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has task
+    slots (one unsplittable file, say) over all slots, so parsing and
+    tokenizing run in parallel.
+
+    Rows are hash-partitioned on all their columns: deterministic, so a
+    retried task after a lost executor sees the same rows, without the sort
+    a round-robin repartition needs for that guarantee.
+
+    A large table already scans as many splits and is returned unchanged:
+    no extra shuffle of raw input at scale. Only the split count is read;
+    no job runs. Column pruning and filters still reach the scan through
+    the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *df.columns)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one table of a data folder. Columns are pruned and filters pushed
     into the Parquet scan by the optimizer, so callers select what they use."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small_input(df) if spread else df
