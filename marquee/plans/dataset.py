@@ -12,6 +12,23 @@ from marquee.sources import lines as line_parsers
 from marquee.sources.tables import read_table
 
 
+# Columns the jobs read from each table; a scan reads nothing else.
+TABLE_COLUMNS = {
+    "movie_lines": ["src", "line_no", "value"],
+    "rating_lines": ["src", "line_no", "value"],
+    "tag_lines": ["src", "line_no", "value"],
+    "movie_docs": ["doc"],
+    "stored_counts": ["doc"],
+    "author_cells": ["rowkey", "family", "qualifier", "value", "ts"],
+    "cell_mutations": ["rowkey", "family", "qualifier", "value", "seq", "op"],
+    "documents": ["text"],
+    "region": ["r_regionkey"],
+    "supplier": ["s_acctbal"],
+}
+
+SPREAD_TABLES = {"movie_lines", "rating_lines", "tag_lines", "movie_docs", "stored_counts", "documents"}
+
+
 class Dataset:
     """The raw tables of a data folder and the typed rows parsed from them.
 
@@ -23,8 +40,14 @@ class Dataset:
         self.spark = spark
         self.data_dir = data_dir
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """The ``columns`` of a table (default: the columns the jobs use).
+
+        Tables whose rows need costly per-row work (parsing text lines or JSON,
+        tokenizing) are spread over all task slots when they arrive in fewer
+        splits; the others go straight to their first keyed shuffle."""
+        return read_table(self.spark, self.data_dir, name, columns or TABLE_COLUMNS.get(name),
+                          spread=name in SPREAD_TABLES)
 
     @cached_property
     def store(self) -> Store:

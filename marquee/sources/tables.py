@@ -20,8 +20,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
     A large table already scans as many splits and is returned unchanged:
     no extra shuffle of raw input at scale. Only the split count is read;
-    no job runs. Column pruning and filters still reach the scan through
-    the repartition.
+    no job runs. The hash covers every column of ``df``, so select the
+    columns a job needs before spreading; filters still reach the scan.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
@@ -29,8 +29,11 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one table of a data folder. Columns are pruned and filters pushed
-    into the Parquet scan by the optimizer, so callers select what they use."""
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
+               spread: bool = True) -> DataFrame:
+    """Read ``columns`` (default: all) of one table of a data folder; the
+    Parquet scan reads only those columns."""
     df = spark.read.parquet(table_path(data_dir, name))
+    if columns is not None:
+        df = df.select(*columns)
     return spread_small_input(df) if spread else df
