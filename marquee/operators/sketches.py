@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.calendar import epoch_yearmonth
+from marquee.functions.lineage import reuse
 
 
 def distinct_count_estimate(column: str):
@@ -60,7 +61,7 @@ def frequent_tags(tags: DataFrame, min_share: float = 0.01) -> DataFrame:
     of rescanning the lines.
     """
     counts = tags.where(F.col("tag") != "").groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.checkpoint(eager=True)
+    counts = reuse(counts)
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(min_share * total)).select(
         "tag", F.col("n").cast("double").alias("n_approx")

@@ -75,3 +75,12 @@ def test_similar_movies_matches_brute_force(spark, folder):
     path = data_dir(folder)
     assert_same_rows(similarity.similar_movies(spark, path).collect(),
                      duckdb_rows(path, similarity_sql.SIMILAR_MOVIES_SQL))
+
+
+def test_similarity_chunked_path_matches_brute_force(spark):
+    from marquee.operators.similarity import similar_movies as cosine_top_k
+
+    path = data_dir("sf0.01")
+    current = similarity.current_scores(spark, path)
+    chunked = cosine_top_k(current, block_movies=128, chunk_rows=5_000, batch_rows=2_000)
+    assert_same_rows(chunked.collect(), duckdb_rows(path, similarity_sql.SIMILAR_MOVIES_SQL))
