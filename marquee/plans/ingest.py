@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,22 +101,31 @@ def load_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup-clustered copies, and return per stored output its rows written
     and the lines its parser set aside.
 
-    Each line table is parsed once into the stored table; every later step
-    reads the stored tables, so the raw text is not parsed again.
+    Each line table is parsed once, feeding both its quarantine and its
+    stored table; every later step reads the stored tables, so the raw text
+    is not parsed again.
     """
     ds = Dataset(spark, data_dir)
     store = ds.store
-    line_tables = {
-        "movies": ("movie_lines", line_parsers.MOVIE_FORMAT),
-        "ratings": ("rating_lines", line_parsers.RATING_FORMAT),
-        "tags": ("tag_lines", line_parsers.TAG_FORMAT),
-    }
-    for source, (table, fmt) in line_tables.items():
-        _set_aside(store, source, ds.table(table), fmt)
-    movies = store.overwrite(ds.movies(keep_position=True), "movies_positioned")
+    stored = {}
+    for source, table, fmt in (
+        ("movies", "movie_lines", line_parsers.MOVIE_FORMAT),
+        ("ratings", "rating_lines", line_parsers.RATING_FORMAT),
+        ("tags", "tag_lines", line_parsers.TAG_FORMAT),
+    ):
+        # Parse once; the quarantine and the stored table both read the
+        # persisted parse (spilled to executor disk, rebuilt from the lines
+        # if an executor is lost).
+        parsed = line_parsers.parse_lines(ds.table(table), fmt).persist(StorageLevel.MEMORY_AND_DISK)
+        store.overwrite(line_parsers.rejected_rows(parsed), f"{QUARANTINE}/{source}")
+        keep_position = source == "movies"
+        stored[source] = store.overwrite(line_parsers.valid_rows(parsed, fmt, keep_position),
+                                         "movies_positioned" if keep_position else source)
+        parsed.unpersist()
+    movies = stored["movies"]
     stored_movies = store.overwrite(movies.drop("src", "line_no"), "movies")
-    ratings = store.overwrite(ds.ratings(), "ratings")
-    tags = store.overwrite(ds.tags(), "tags")
+    ratings = stored["ratings"]
+    tags = stored["tags"]
     tag_strings = tag_ops.tags_per_movie(tags)
     with_tags = store.overwrite(tag_ops.movies_with_tags(stored_movies, tag_strings), "movies_with_tags")
     latest = cat.current_catalog(movies).join(tag_strings, "mid", "left")
