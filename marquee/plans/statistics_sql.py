@@ -69,6 +69,9 @@ SELECT genres, rank, mid, score FROM (
   WHERE NOT isnan(a.avgScore)
 ) WHERE rank <= 10
 """
+GENRE_TOP_MOVIES_NESTED_SQL = f"""
+SELECT genres, list({{'mid': mid, 'score': score}} ORDER BY rank) AS recs FROM ({GENRE_TOP_MOVIES_SQL}) GROUP BY genres
+"""
 GENRE_RATING_SUMMARY_SQL = f"""
 SELECT g.genres, count(DISTINCT g.mid) AS n_movies, count(r.mid) AS n_ratings, avg(r.score) AS avg_score
 FROM ({MOVIE_GENRES_SQL}) g LEFT JOIN ({VALID_RATINGS_SQL}) r ON g.mid = r.mid GROUP BY g.genres
