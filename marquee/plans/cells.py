@@ -41,19 +41,18 @@ def movies_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide author row per row key from the newest cell versions.
 
-    Cells are hash-partitioned by row key once; both the newest-version
-    reduction and the per-row decode then run without another shuffle."""
+    Two keyed aggregations: newest version per cell (versions of a cell are
+    combined inside each task before the shuffle), then one row per key from
+    at most one value per column, so even a row key with a huge number of
+    cell versions never reaches one task as raw rows."""
     ds = Dataset(spark, data_dir)
-    cells = cell_ops.current_cells(ds.table("author_cells").repartition("rowkey"))
-    return cell_ops.cells_to_rows(cells)
+    return cell_ops.cells_to_rows(_author_cells(ds))
 
 
 def scan_family_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """author:name of every row key having cells in family author."""
     ds = Dataset(spark, data_dir)
-    cells = cell_ops.current_cells(
-        ds.table("author_cells").where(F.col("family") == "author").repartition("rowkey")
-    )
+    cells = cell_ops.current_cells(ds.table("author_cells").where(F.col("family") == "author"))
     return cell_ops.scan_family_column(cells, "author", "name")
 
 
