@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import catalog as cat
 from marquee.operators import genres as gen
+from marquee.operators import profiles
 from marquee.operators import ratings as rat
+from marquee.operators import tags as tag_ops
 from marquee.plans.dataset import Dataset
 
 
@@ -103,3 +105,17 @@ def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-catalog movies without any valid rating."""
     ds = Dataset(spark, data_dir)
     return cat.unrated_movies(ds.catalog(), ds.ratings())
+
+
+def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current-catalog movie: rating volume, mean, raters, last rating
+    time, tag lines and tag string, as one serving record."""
+    ds = Dataset(spark, data_dir)
+    tags = ds.tags()
+    return profiles.movie_profile(ds.catalog(), ds.ratings(), tags, tag_ops.tags_per_movie(tags))
+
+
+def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre and UTC month: rating lines and mean score."""
+    ds = Dataset(spark, data_dir)
+    return profiles.genre_monthly_trend(ds.catalog(), ds.ratings())

@@ -151,3 +151,18 @@ SELECT t.mid, count(*) AS n_tags, count(DISTINCT t.uid) AS n_users,
        array_to_string(list_sort(list(DISTINCT t.tag)), '|') AS tags
 FROM ({VALID_TAGS_SQL}) t WHERE t.mid NOT IN (SELECT mid FROM ({VALID_MOVIES_SQL})) GROUP BY t.mid
 """
+
+MOVIE_PROFILE_SQL = f"""
+WITH r AS (SELECT mid, count(*) AS n_ratings, avg(score) AS avg_score, count(DISTINCT uid) AS n_users,
+                  max(timestamp) AS last_rated FROM ({VALID_RATINGS_SQL}) GROUP BY mid),
+t AS (SELECT mid, count(*) AS n_tag_lines FROM ({VALID_TAGS_SQL}) GROUP BY mid)
+SELECT c.mid, c.name, c.genres, coalesce(r.n_ratings, 0) AS n_ratings, r.avg_score,
+       coalesce(r.n_users, 0) AS n_users, r.last_rated, coalesce(t.n_tag_lines, 0) AS n_tag_lines, s.tags
+FROM ({CURRENT_CATALOG_SQL}) c LEFT JOIN r ON r.mid = c.mid LEFT JOIN t ON t.mid = c.mid
+LEFT JOIN ({TAGS_PER_MOVIE_SQL}) s ON s.mid = c.mid
+"""
+
+GENRE_MONTHLY_TREND_SQL = f"""
+SELECT g.genres, {_YEARMONTH} AS yearmonth, count(*) AS n_ratings, avg(r.score) AS avg_score
+FROM ({VALID_RATINGS_SQL}) r JOIN ({MOVIE_GENRES_SQL}) g ON r.mid = g.mid GROUP BY ALL
+"""

@@ -56,6 +56,8 @@ CASES = {
     "authors_per_conference": (cells.authors_per_conference, cells_sql.AUTHORS_PER_CONFERENCE_SQL),
     "word_count": (text.word_count, text_sql.WORD_COUNTS_SQL),
     "all_pairs": (text.all_pairs, text_sql.REGION_SUPPLIER_PAIRS_SQL),
+    "movie_profile": (statistics.movie_profile, statistics_sql.MOVIE_PROFILE_SQL),
+    "genre_monthly_trend": (statistics.genre_monthly_trend, statistics_sql.GENRE_MONTHLY_TREND_SQL),
 }
 
 
