@@ -11,6 +11,7 @@ from marquee.operators import catalog as cat
 from marquee.operators import genres as gen
 from marquee.operators import ratings as rat
 from marquee.operators import tags as tag_ops
+from marquee.operators.views import select_from_view as select_view
 from marquee.plans.dataset import Dataset
 from marquee.sinks.layout import search_documents
 from marquee.sources import documents as docs
@@ -65,8 +66,7 @@ def select_from_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating counts registered as view RateMoreMovies and queried by name in
     another letter case (view names are case-insensitive)."""
     counts = rat.rating_counts(Dataset(spark, data_dir).ratings())
-    counts.createOrReplaceTempView("RateMoreMovies")
-    return spark.sql("SELECT mid, count FROM ratemoremovies")
+    return select_view(counts, "RateMoreMovies", "SELECT mid, count FROM ratemoremovies")
 
 
 def export_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:

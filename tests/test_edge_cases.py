@@ -19,6 +19,7 @@ from marquee.operators.text import word_count
 from marquee.sinks.layout import search_documents
 from marquee.sinks.store import Store, TargetIsInput
 from marquee.sources import documents as docs
+from marquee.sources import files as lp_files
 from marquee.sources import lines as lp
 
 LINE_SCHEMA = "src string, line_no bigint, value string"
@@ -305,3 +306,28 @@ def test_store_refuses_to_overwrite_its_own_input(spark):
     first = store.write_version(saved, "V")
     second = store.write_version(first, "V")
     assert store.versions("V") == [1, 2] and second.count() == 1
+
+
+def test_search_documents_keep_the_greatest_row_per_id(spark):
+    rows = spark.createDataFrame([(1, "a", 1, "old"), (1, "b", 1, "new"), (2, "a", 5, "only")],
+                                 "mid long, src string, line_no long, name string")
+    got = {r.id: r.doc for r in search_documents(rows, fields=("mid", "name"), order_by=["src", "line_no"]).collect()}
+    assert got == {"1": '{"mid":1,"name":"new"}', "2": '{"mid":2,"name":"only"}'}
+
+
+def test_line_files_are_numbered_per_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("1,2,3.0,4\n\n5,6,7.0,8\n")
+    (tmp_path / "b.csv").write_text("x\ny\n")
+    got = sorted((r.src.rsplit("/", 1)[-1], r.line_no, r.value)
+                 for r in lp_files.read_line_files(spark, str(tmp_path)).collect())
+    assert got == [("a.csv", 1, "1,2,3.0,4"), ("a.csv", 2, ""), ("a.csv", 3, "5,6,7.0,8"),
+                   ("b.csv", 1, "x"), ("b.csv", 2, "y")]
+    loaded = lp.load_ratings(lp_files.read_line_files(spark, str(tmp_path / "a.csv"))).collect()
+    assert [(r.uid, r.mid) for r in sorted(loaded)] == [(1, 2), (5, 6)]
+
+
+def test_view_names_match_in_any_case(spark):
+    from marquee.operators.views import select_from_view
+
+    df = spark.createDataFrame([(1, 4)], "mid long, count long")
+    assert select_from_view(df, "MovieVO", "SELECT * FROM movieVO").collect()[0]["count"] == 4
