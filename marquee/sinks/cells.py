@@ -10,7 +10,6 @@ keeps every other row, as a put of whole rows would.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marquee.schemas import CELL_KEY
 from marquee.sinks.store import Store
