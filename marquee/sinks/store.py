@@ -4,9 +4,12 @@ Stands in for the document and wide-column databases of a serving stack with
 file-backed tables that every executor can reach. Writes are whole-table
 replacements or new table versions; nothing is updated in place.
 
-The root comes from the session: ``marquee.store.root`` when set, else a
-``marquee-store`` folder under ``spark.checkpoint.dir``, the shared folder the
-cluster names for lineage cuts. A store never chooses a machine-local folder.
+The root comes from the session: ``marquee.store.root`` when set (the stable
+location a deployment names, whose tables and stream checkpoints outlive the
+session), else a folder per Spark application under ``marquee-store`` in
+``spark.checkpoint.dir``, the shared folder the cluster names for lineage
+cuts, so concurrent applications never write over each other. A store never
+chooses a machine-local folder.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ def shared_root(spark: SparkSession) -> str:
         raise StoreNotConfigured(
             f"set {STORE_ROOT_CONF} or {CHECKPOINT_DIR_CONF} to a folder shared by all executors"
         )
-    return f"{checkpoint.rstrip('/')}/marquee-store"
+    return f"{checkpoint.rstrip('/')}/marquee-store/{spark.sparkContext.applicationId}"
 
 
 def _normalize(path: str) -> str:
