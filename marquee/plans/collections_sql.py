@@ -45,6 +45,8 @@ SELECT {_int32_field('mid')} AS mid, {_int32_field('count')} AS count FROM store
 
 FREQUENT_STORED_COUNTS_SQL = f"SELECT mid, count FROM ({DECLARED_COUNT_RECORDS_SQL}) WHERE count > 3"
 
+# The inferred schema depends on the documents; this statement fixes the one
+# that stored counts holding string, integer and fractional counts infer.
 INFERRED_COUNT_DOCUMENTS_SQL = """
 SELECT json_extract_string(doc, '$._id') AS _id,
        CASE WHEN json_type(doc, '$.count') = 'VARCHAR' THEN json_extract_string(doc, '$.count')
