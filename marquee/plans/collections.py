@@ -12,6 +12,7 @@ from marquee.operators import genres as gen
 from marquee.operators import ratings as rat
 from marquee.operators import tags as tag_ops
 from marquee.operators.views import select_from_view as select_view
+from marquee.plans.concurrent import run_together
 from marquee.plans.dataset import Dataset
 from marquee.sinks.layout import search_documents
 from marquee.sources import documents as docs
@@ -85,10 +86,12 @@ def hot_movie_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     store = ds.store
     ratings = store.overwrite(ds.ratings(), "statistics_ratings")
-    store.overwrite(rat.rating_counts(ratings), "RateMoreMovies")
     averages = store.overwrite(rat.average_scores(ratings), "MovieAverageScore")
-    store.overwrite(rat.monthly_rating_counts(ratings), "RateMoreRecentlyMovies")
-    store.overwrite(gen.nest_ranked(gen.genre_top_movies(ds.catalog(), averages)), "GenresTopMovies")
+    run_together(
+        lambda: store.overwrite(rat.rating_counts(ratings), "RateMoreMovies"),
+        lambda: store.overwrite(rat.monthly_rating_counts(ratings), "RateMoreRecentlyMovies"),
+        lambda: store.overwrite(gen.nest_ranked(gen.genre_top_movies(ds.catalog(), averages)), "GenresTopMovies"),
+    )
     return rat.high_scorers_sorted(rat.high_scoring_movies(averages))
 
 

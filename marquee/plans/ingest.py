@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
 from marquee.operators import tags as tag_ops
+from marquee.plans.concurrent import run_together
 from marquee.plans.dataset import Dataset
 from marquee.sinks.layout import cluster_by_key as write_clustered
 from marquee.sinks.layout import search_documents
@@ -87,12 +88,17 @@ def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_clustered_copies(store: Store, movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    by_mid = write_clustered(store, ratings, "clustered/ratings_by_mid", "mid")
-    write_clustered(store, ratings, "clustered/ratings_by_uid", "uid")
-    write_clustered(store, tags, "clustered/tags_by_mid", "mid")
-    write_clustered(store, tags, "clustered/tags_by_uid", "uid")
-    write_clustered(store, movies, "clustered/movies_by_mid", "mid")
-    return by_mid
+    copies = [
+        (ratings, "clustered/ratings_by_mid", "mid"),
+        (ratings, "clustered/ratings_by_uid", "uid"),
+        (tags, "clustered/tags_by_mid", "mid"),
+        (tags, "clustered/tags_by_uid", "uid"),
+        (movies, "clustered/movies_by_mid", "mid"),
+    ]
+    written = run_together(*[
+        (lambda df=df, name=name, key=key: write_clustered(store, df, name, key)) for df, name, key in copies
+    ])
+    return written[0]
 
 
 def load_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,30 +113,35 @@ def load_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ds = Dataset(spark, data_dir)
     store = ds.store
-    stored = {}
-    for source, table, fmt in (
-        ("movies", "movie_lines", line_parsers.MOVIE_FORMAT),
-        ("ratings", "rating_lines", line_parsers.RATING_FORMAT),
-        ("tags", "tag_lines", line_parsers.TAG_FORMAT),
-    ):
+    def load(source: str, table: str, fmt: line_parsers.LineFormat) -> DataFrame:
         # Parse once; the quarantine and the stored table both read the
         # persisted parse (spilled to executor disk, rebuilt from the lines
         # if an executor is lost).
         parsed = line_parsers.parse_lines(ds.table(table), fmt).persist(StorageLevel.MEMORY_AND_DISK)
         store.overwrite(line_parsers.rejected_rows(parsed), f"{QUARANTINE}/{source}")
         keep_position = source == "movies"
-        stored[source] = store.overwrite(line_parsers.valid_rows(parsed, fmt, keep_position),
-                                         "movies_positioned" if keep_position else source)
+        result = store.overwrite(line_parsers.valid_rows(parsed, fmt, keep_position),
+                                 "movies_positioned" if keep_position else source)
         parsed.unpersist()
+        return result
+
+    loaded = run_together(
+        lambda: load("movies", "movie_lines", line_parsers.MOVIE_FORMAT),
+        lambda: load("ratings", "rating_lines", line_parsers.RATING_FORMAT),
+        lambda: load("tags", "tag_lines", line_parsers.TAG_FORMAT),
+    )
+    stored = dict(zip(["movies", "ratings", "tags"], loaded))
     movies = stored["movies"]
     stored_movies = store.overwrite(movies.drop("src", "line_no"), "movies")
     ratings = stored["ratings"]
     tags = stored["tags"]
-    tag_strings = tag_ops.tags_per_movie(tags)
-    with_tags = store.overwrite(tag_ops.movies_with_tags(stored_movies, tag_strings), "movies_with_tags")
+    tag_strings = store.overwrite(tag_ops.tags_per_movie(tags), "tags_per_movie")
     latest = cat.current_catalog(movies).join(tag_strings, "mid", "left")
-    documents = store.overwrite(search_documents(latest), "search_documents")
-    _write_clustered_copies(store, stored_movies, ratings, tags)
+    with_tags, documents, _ = run_together(
+        lambda: store.overwrite(tag_ops.movies_with_tags(stored_movies, tag_strings), "movies_with_tags"),
+        lambda: store.overwrite(search_documents(latest), "search_documents"),
+        lambda: _write_clustered_copies(store, stored_movies, ratings, tags),
+    )
 
     def summary(name: str, df: DataFrame, rejected_from: str | None) -> DataFrame:
         flags = df.select(F.lit(True).alias("_written"))
