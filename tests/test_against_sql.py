@@ -1,5 +1,5 @@
 """Every job with a DuckDB statement of its result is compared with it, on the
-driver-size data folder and on the folder of odd rows (nulls, repeats)."""
+mid-size data folder (sf0.01) and on the folder of odd rows (nulls, repeats)."""
 
 from __future__ import annotations
 
