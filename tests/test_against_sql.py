@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import cells, cells_sql, ingest, ingest_sql, statistics, statistics_sql, tags, text, text_sql
-from marquee.plans import validation
+from marquee.plans import cells, cells_sql, collections, collections_sql, ingest, ingest_sql
+from marquee.plans import statistics, statistics_sql, tags, text, text_sql, validation
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 CASES = {
@@ -70,9 +70,6 @@ def test_job_matches_sql(spark, name, folder):
     expected = duckdb_rows(path, sql)
     assert_same_rows(actual, expected)
 
-
-from marquee.plans import collections, collections_sql  # noqa: E402
-
 COLLECTION_CASES = {
     "scan_typed_collection": (collections.scan_typed_collection, collections_sql.TYPED_MOVIE_DOCUMENTS_SQL),
     "scan_declared_schema": (collections.scan_declared_schema, collections_sql.DECLARED_COUNT_RECORDS_SQL),
@@ -96,14 +93,11 @@ def test_collection_job_matches_sql(spark, name, folder):
     expected = duckdb_rows(path, sql)
     assert_same_rows(actual, expected)
 
-
-from marquee.plans import statistics as stats_jobs  # noqa: E402
-
 STORED_CASES = {
     "store_rating_counts": (collections.store_rating_counts, statistics_sql.RATING_COUNTS_SQL),
     "select_from_view": (collections.select_from_view, statistics_sql.RATING_COUNTS_SQL),
     "save_result_table": (collections.save_result_table, statistics_sql.AVERAGE_SCORES_SQL),
-    "genre_top_movies_nested": (stats_jobs.genre_top_movies_nested, statistics_sql.GENRE_TOP_MOVIES_NESTED_SQL),
+    "genre_top_movies_nested": (statistics.genre_top_movies_nested, statistics_sql.GENRE_TOP_MOVIES_NESTED_SQL),
     "hot_movie_statistics": (collections.hot_movie_statistics, statistics_sql.LOWEST_HIGH_SCORERS_SQL),
     "cluster_by_key": (ingest.cluster_by_key, ingest_sql.VALID_RATINGS_SQL),
     "append_rating_files": (ingest.append_rating_files, ingest_sql.POSITIONED_RATINGS_SQL),

@@ -1,4 +1,8 @@
-"""Hand-built edge cases for the parsers and operators."""
+"""Hand-built edge cases for the parsers and operators.
+
+All lines, documents and cells below are made up for the tests, the malformed
+ones on purpose.
+"""
 
 from __future__ import annotations
 
