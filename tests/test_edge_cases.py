@@ -335,3 +335,13 @@ def test_view_names_match_in_any_case(spark):
 
     df = spark.createDataFrame([(1, 4)], "mid long, count long")
     assert select_from_view(df, "MovieVO", "SELECT * FROM movieVO").collect()[0]["count"] == 4
+
+
+def test_inferred_scan_reads_quoted_field_names(spark):
+    d = spark.createDataFrame([('{"a b":1,"c:d":"x","e`f":2.5,"n":{"x":[1,2]}}',), ('{"a b":2,"n":null}',)],
+                              "doc string")
+    rows = docs.scan_inferred_collection(d)
+    assert rows.columns == ["a b", "c:d", "e`f", "n"]
+    assert dict(rows.dtypes) == {"a b": "bigint", "c:d": "string", "e`f": "double", "n": "string"}
+    got = sorted((r["a b"], r["c:d"], r["e`f"], r["n"]) for r in rows.collect())
+    assert got == [(1, "x", 2.5, '{"x":[1,2]}'), (2, None, None, None)]
