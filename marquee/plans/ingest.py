@@ -21,31 +21,41 @@ from marquee.sources import lines as line_parsers
 QUARANTINE = "quarantine"
 
 
-def _set_aside(store: Store, source: str, lines: DataFrame, fmt: line_parsers.LineFormat) -> None:
-    """Write the rejected lines of one line table to ``quarantine/<source>``."""
-    rejects = line_parsers.rejected_rows(line_parsers.parse_lines(lines, fmt))
-    store.overwrite(rejects, f"{QUARANTINE}/{source}")
+def _parse_and_store(store: Store, source: str, lines: DataFrame, fmt: line_parsers.LineFormat,
+                     table: str, keep_position: bool = False) -> DataFrame:
+    """Parse a line table once, quarantine its rejected lines, replace stored
+    table ``table`` with its typed rows, and return that table read back.
+
+    The parse is persisted (spilled to executor disk, rebuilt from the lines
+    if an executor is lost) so that both writes read it.
+    """
+    parsed = line_parsers.parse_lines(lines, fmt).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.overwrite(line_parsers.rejected_rows(parsed), f"{QUARANTINE}/{source}")
+        return store.overwrite(line_parsers.valid_rows(parsed, fmt, keep_position), table)
+    finally:
+        parsed.unpersist()
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed movie rows of the valid catalog lines; rejects are quarantined."""
+    """Typed movie rows of the valid catalog lines, stored as table movies;
+    rejects are quarantined."""
     ds = Dataset(spark, data_dir)
-    _set_aside(ds.store, "movies", ds.table("movie_lines"), line_parsers.MOVIE_FORMAT)
-    return ds.movies()
+    return _parse_and_store(ds.store, "movies", ds.table("movie_lines"), line_parsers.MOVIE_FORMAT, "movies")
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ratings of the valid rating lines; rejects are quarantined."""
+    """Typed ratings of the valid rating lines, stored as table ratings;
+    rejects are quarantined."""
     ds = Dataset(spark, data_dir)
-    _set_aside(ds.store, "ratings", ds.table("rating_lines"), line_parsers.RATING_FORMAT)
-    return ds.ratings()
+    return _parse_and_store(ds.store, "ratings", ds.table("rating_lines"), line_parsers.RATING_FORMAT, "ratings")
 
 
 def load_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed tag applications of the valid tag lines; rejects are quarantined."""
+    """Typed tag applications of the valid tag lines, stored as table tags;
+    rejects are quarantined."""
     ds = Dataset(spark, data_dir)
-    _set_aside(ds.store, "tags", ds.table("tag_lines"), line_parsers.TAG_FORMAT)
-    return ds.tags()
+    return _parse_and_store(ds.store, "tags", ds.table("tag_lines"), line_parsers.TAG_FORMAT, "tags")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,16 +124,9 @@ def load_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     store = ds.store
     def load(source: str, table: str, fmt: line_parsers.LineFormat) -> DataFrame:
-        # Parse once; the quarantine and the stored table both read the
-        # persisted parse (spilled to executor disk, rebuilt from the lines
-        # if an executor is lost).
-        parsed = line_parsers.parse_lines(ds.table(table), fmt).persist(StorageLevel.MEMORY_AND_DISK)
-        store.overwrite(line_parsers.rejected_rows(parsed), f"{QUARANTINE}/{source}")
         keep_position = source == "movies"
-        result = store.overwrite(line_parsers.valid_rows(parsed, fmt, keep_position),
-                                 "movies_positioned" if keep_position else source)
-        parsed.unpersist()
-        return result
+        return _parse_and_store(store, source, ds.table(table), fmt,
+                                "movies_positioned" if keep_position else source, keep_position)
 
     loaded = run_together(
         lambda: load("movies", "movie_lines", line_parsers.MOVIE_FORMAT),
