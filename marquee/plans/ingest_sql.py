@@ -80,3 +80,18 @@ SELECT 'movies' AS table_name, count(*) AS n_rows, sum(mid) AS mid_sum FROM ({VA
 UNION ALL SELECT 'ratings', count(*), sum(mid) FROM ({VALID_RATINGS_SQL})
 UNION ALL SELECT 'tags', count(*), sum(mid) FROM ({VALID_TAGS_SQL})
 """
+
+LOAD_SUMMARY_SQL = f"""
+SELECT 'movies' AS table_name, count(*) FILTER (WHERE reason IS NULL) AS rows_written,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected FROM ({PARSED_MOVIE_LINES_SQL})
+UNION ALL
+SELECT 'ratings', count(*) FILTER (WHERE reason IS NULL), count(*) FILTER (WHERE reason IS NOT NULL)
+FROM ({PARSED_RATING_LINES_SQL})
+UNION ALL
+SELECT 'tags', count(*) FILTER (WHERE reason IS NULL), count(*) FILTER (WHERE reason IS NOT NULL)
+FROM ({PARSED_TAG_LINES_SQL})
+UNION ALL
+SELECT 'movies_with_tags', count(*), 0 FROM ({VALID_MOVIES_SQL})
+UNION ALL
+SELECT 'search_documents', count(DISTINCT mid), 0 FROM ({VALID_MOVIES_SQL})
+"""

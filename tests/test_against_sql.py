@@ -101,6 +101,7 @@ STORED_CASES = {
     "hot_movie_statistics": (collections.hot_movie_statistics, statistics_sql.LOWEST_HIGH_SCORERS_SQL),
     "cluster_by_key": (ingest.cluster_by_key, ingest_sql.VALID_RATINGS_SQL),
     "append_rating_files": (ingest.append_rating_files, ingest_sql.POSITIONED_RATINGS_SQL),
+    "load_movie_data": (ingest.load_movie_data, ingest_sql.LOAD_SUMMARY_SQL),
 }
 
 
