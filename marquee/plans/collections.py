@@ -86,11 +86,16 @@ def hot_movie_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     store = ds.store
     ratings = store.overwrite(ds.ratings(), "statistics_ratings")
-    averages = store.overwrite(rat.average_scores(ratings), "MovieAverageScore")
-    run_together(
+
+    def averages_then_genres() -> DataFrame:
+        averages = store.overwrite(rat.average_scores(ratings), "MovieAverageScore")
+        store.overwrite(gen.nest_ranked(gen.genre_top_movies(ds.catalog(), averages)), "GenresTopMovies")
+        return averages
+
+    averages, _, _ = run_together(
+        averages_then_genres,
         lambda: store.overwrite(rat.rating_counts(ratings), "RateMoreMovies"),
         lambda: store.overwrite(rat.monthly_rating_counts(ratings), "RateMoreRecentlyMovies"),
-        lambda: store.overwrite(gen.nest_ranked(gen.genre_top_movies(ds.catalog(), averages)), "GenresTopMovies"),
     )
     return rat.high_scorers_sorted(rat.high_scoring_movies(averages))
 
