@@ -26,6 +26,9 @@ TABLE_COLUMNS = {
     "supplier": ["s_acctbal"],
 }
 
+# A line is identified by its file and position; equal keys are copies.
+LINE_KEY = ["src", "line_no"]
+
 SPREAD_TABLES = {"movie_lines", "rating_lines", "tag_lines", "movie_docs", "stored_counts", "documents"}
 
 
@@ -46,8 +49,9 @@ class Dataset:
         Tables whose rows need costly per-row work (parsing text lines or JSON,
         tokenizing) are spread over all task slots when they arrive in fewer
         splits; the others go straight to their first keyed shuffle."""
-        return read_table(self.spark, self.data_dir, name, columns or TABLE_COLUMNS.get(name),
-                          spread=name in SPREAD_TABLES)
+        wanted = columns or TABLE_COLUMNS.get(name)
+        keys = LINE_KEY if wanted and set(LINE_KEY) <= set(wanted) else None
+        return read_table(self.spark, self.data_dir, name, wanted, spread=name in SPREAD_TABLES, spread_keys=keys)
 
     @cached_property
     def store(self) -> Store:
