@@ -91,8 +91,9 @@ def dump_cells(cells: DataFrame, template: str = DEFAULT_DUMP_TEMPLATE) -> DataF
 
 
 def latest_puts(mutations: DataFrame) -> DataFrame:
-    """Per cell key, the winning put: greatest seq, then greatest value."""
-    puts = mutations.where(F.col("op") == "put")
+    """Per cell key, the winning put: greatest seq, then greatest value.
+    Without an ``op`` column every row is a put."""
+    puts = mutations.where(F.col("op") == "put") if "op" in mutations.columns else mutations
     return puts.groupBy(*CELL_KEY).agg(F.max(F.struct("seq", "value")).alias("_w")).select(
         *CELL_KEY, F.col("_w.value").alias("value")
     )
@@ -108,8 +109,10 @@ def upsert_cells(cells: DataFrame, mutations: DataFrame) -> DataFrame:
 
 def delete_cells(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     """Remove every cell named by a delete mutation, whatever its seq; a
-    delete of an absent cell is a no-op. Puts are ignored."""
-    deletes = mutations.where(F.col("op") == "delete").select(*CELL_KEY).distinct()
+    delete of an absent cell is a no-op. Puts are ignored. Without an ``op``
+    column every row names a cell to delete."""
+    named = mutations.where(F.col("op") == "delete") if "op" in mutations.columns else mutations
+    deletes = named.select(*CELL_KEY).distinct()
     return cells.join(deletes, CELL_KEY, "left_anti")
 
 
