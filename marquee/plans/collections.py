@@ -13,7 +13,7 @@ from marquee.operators import ratings as rat
 from marquee.operators import tags as tag_ops
 from marquee.operators.views import select_from_view as select_view
 from marquee.plans.concurrent import run_together
-from marquee.plans.dataset import Dataset
+from marquee.plans.data_folder import DataFolder
 from marquee.sinks.layout import search_documents
 from marquee.sources import documents as docs
 
@@ -21,7 +21,7 @@ from marquee.sources import documents as docs
 COUNT_RECORD = {"mid": 32, "count": 32}
 
 
-def _typed_movies(ds: Dataset) -> DataFrame:
+def _typed_movies(ds: DataFolder) -> DataFrame:
     rows, rejects = docs.scan_typed_collection(ds.table("movie_docs"), with_rejects=True)
     ds.store.overwrite(rejects, "quarantine/movie_docs")
     return rows
@@ -30,17 +30,17 @@ def _typed_movies(ds: Dataset) -> DataFrame:
 def scan_typed_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Movie documents checked against the Movie record, with their
     ``_id``; documents without a usable mid are set aside."""
-    return _typed_movies(Dataset(spark, data_dir))
+    return _typed_movies(DataFolder(spark, data_dir))
 
 
 def scan_inferred_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts read with a schema inferred from every document."""
-    return docs.scan_inferred_collection(Dataset(spark, data_dir).table("stored_counts"))
+    return docs.scan_inferred_collection(DataFolder(spark, data_dir).table("stored_counts"))
 
 
 def scan_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts read through the declared record ``mid int, count int``."""
-    return docs.scan_declared_schema(Dataset(spark, data_dir).table("stored_counts"), COUNT_RECORD)
+    return docs.scan_declared_schema(DataFolder(spark, data_dir).table("stored_counts"), COUNT_RECORD)
 
 
 def read_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +50,14 @@ def read_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count valid ratings per movie and replace stored table RateMoreMovies."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return ds.store.overwrite(rat.rating_counts(ds.ratings()), "RateMoreMovies")
 
 
 def save_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save rating counts as RateMoreMovies, replace it with the average
     scores, and return the table read back."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     ratings = ds.ratings()
     ds.store.overwrite(rat.rating_counts(ratings), "RateMoreMovies")
     return ds.store.overwrite(rat.average_scores(ratings), "RateMoreMovies")
@@ -66,14 +66,14 @@ def save_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_from_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating counts registered as view RateMoreMovies and queried by name in
     another letter case (view names are case-insensitive)."""
-    counts = rat.rating_counts(Dataset(spark, data_dir).ratings())
+    counts = rat.rating_counts(DataFolder(spark, data_dir).ratings())
     return select_view(counts, "RateMoreMovies", "SELECT mid, count FROM ratemoremovies")
 
 
 def export_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON search document per movie (mid, name, tags), replacing the
     whole previous export. A repeated mid takes its latest catalog line."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     latest = ds.catalog().join(tag_ops.tags_per_movie(ds.tags()), "mid", "left")
     return ds.store.overwrite(search_documents(latest), "search_documents")
 
@@ -83,7 +83,7 @@ def hot_movie_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     RateMoreRecentlyMovies and GenresTopMovies tables, and return the ranked
     lowest averages above 4.5. The averages are stored once and every later
     table reads them back instead of recomputing them."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     store = ds.store
     ratings = store.overwrite(ds.ratings(), "statistics_ratings")
 
@@ -100,7 +100,7 @@ def hot_movie_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rat.high_scorers_sorted(rat.high_scoring_movies(averages))
 
 
-def _incoming_and_stored(ds: Dataset) -> tuple[DataFrame, DataFrame]:
+def _incoming_and_stored(ds: DataFolder) -> tuple[DataFrame, DataFrame]:
     incoming = ds.catalog()
     stored = cat.latest_documents(_typed_movies(ds))
     return incoming, stored
@@ -109,21 +109,21 @@ def _incoming_and_stored(ds: Dataset) -> tuple[DataFrame, DataFrame]:
 def merge_catalog_into_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the files' current catalog into the stored Movie collection and
     write the merged collection as a new table version."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     incoming, stored = _incoming_and_stored(ds)
     return ds.store.write_version(cat.merge_catalog(incoming, stored), "movie_collection")
 
 
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Added, removed and changed movies between files and stored collection."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     incoming, stored = _incoming_and_stored(ds)
     return cat.catalog_diff(incoming, stored)
 
 
 def stale_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rating counts against counts computed afresh from the files."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     stored = docs.scan_declared_schema(ds.table("stored_counts"), {"mid": 64, "count": 64})
     stored_best = stored.where(F.col("mid").isNotNull()).groupBy("mid").agg(
         F.max("count").alias("stored_count")
@@ -137,7 +137,7 @@ def stale_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_document_mids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mids held by more than one document in the stored collections."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     movie_docs = docs.scan_typed_collection(ds.table("movie_docs")).select(
         F.lit("movie_docs").alias("collection"), "mid", "_id"
     )

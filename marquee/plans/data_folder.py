@@ -32,7 +32,7 @@ LINE_KEY = ["src", "line_no"]
 SPREAD_TABLES = {"movie_lines", "rating_lines", "tag_lines", "movie_docs", "stored_counts", "documents"}
 
 
-class Dataset:
+class DataFolder:
     """The raw tables of a data folder and the typed rows parsed from them.
 
     Nothing here runs a job: every property is a lazy DataFrame, so each job
@@ -55,7 +55,7 @@ class Dataset:
 
     @cached_property
     def store(self) -> Store:
-        return Store.for_dataset(self.spark, self.data_dir)
+        return Store.for_data_folder(self.spark, self.data_dir)
 
     def movies(self, keep_position: bool = False) -> DataFrame:
         return line_parsers.load_movies(self.table("movie_lines"), keep_position)

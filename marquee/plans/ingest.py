@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee.operators import catalog as cat
 from marquee.operators import tags as tag_ops
 from marquee.plans.concurrent import run_together
-from marquee.plans.dataset import Dataset
+from marquee.plans.data_folder import DataFolder
 from marquee.sinks.layout import cluster_by_key as write_clustered
 from marquee.sinks.layout import search_documents
 from marquee.sinks.store import Store
@@ -40,42 +40,42 @@ def _parse_and_store(store: Store, source: str, lines: DataFrame, fmt: line_pars
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed movie rows of the valid catalog lines, stored as table movies;
     rejects are quarantined."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return _parse_and_store(ds.store, "movies", ds.table("movie_lines"), line_parsers.MOVIE_FORMAT, "movies")
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings of the valid rating lines, stored as table ratings;
     rejects are quarantined."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return _parse_and_store(ds.store, "ratings", ds.table("rating_lines"), line_parsers.RATING_FORMAT, "ratings")
 
 
 def load_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed tag applications of the valid tag lines, stored as table tags;
     rejects are quarantined."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return _parse_and_store(ds.store, "tags", ds.table("tag_lines"), line_parsers.TAG_FORMAT, "tags")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected catalog, rating and tag line with its reason, written to
     the quarantine table and read back."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     report = line_parsers.rejected_lines(ds.table("movie_lines"), ds.table("rating_lines"), ds.table("tag_lines"))
     return ds.store.overwrite(report, f"{QUARANTINE}/all")
 
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One movie per mid from its latest valid line; replaces stored movies."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return ds.store.overwrite(ds.catalog(), "movies")
 
 
 def reload_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace stored movies, ratings and tags with the loaders' rows, one
     after another, then summarize each table as read back."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     stored = {
         "movies": ds.store.overwrite(ds.movies(), "movies"),
         "ratings": ds.store.overwrite(ds.ratings(), "ratings"),
@@ -93,7 +93,7 @@ def reload_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write lookup-clustered copies of ratings and tags (by mid and by uid)
     and movies (by mid); return the ratings copy clustered by mid."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return _write_clustered_copies(ds.store, ds.movies(), ds.ratings(), ds.tags())
 
 
@@ -121,7 +121,7 @@ def load_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     stored table; every later step reads the stored tables, so the raw text
     is not parsed again.
     """
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     store = ds.store
     def load(source: str, table: str, fmt: line_parsers.LineFormat) -> DataFrame:
         keep_position = source == "movies"
@@ -229,5 +229,5 @@ def read_committed(store: Store, name: str = "ratings_incremental") -> DataFrame
 def append_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every rating file to the incremental load and return the stored
     table: each valid line once, with its src and line_no."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return append_new_rating_files(ds.store, ds.table("rating_lines"))

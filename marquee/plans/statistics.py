@@ -9,17 +9,17 @@ from marquee.operators import genres as gen
 from marquee.operators import profiles
 from marquee.operators import ratings as rat
 from marquee.operators import tags as tag_ops
-from marquee.plans.dataset import Dataset
+from marquee.plans.data_folder import DataFolder
 
 
 def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time popularity: valid rating lines per movie."""
-    return rat.rating_counts(Dataset(spark, data_dir).ratings())
+    return rat.rating_counts(DataFolder(spark, data_dir).ratings())
 
 
 def average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score per movie over all valid rating lines."""
-    return rat.average_scores(Dataset(spark, data_dir).ratings())
+    return rat.average_scores(DataFolder(spark, data_dir).ratings())
 
 
 def high_scoring_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def high_scorers_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent popularity: rating lines per movie per UTC month."""
-    return rat.monthly_rating_counts(Dataset(spark, data_dir).ratings())
+    return rat.monthly_rating_counts(DataFolder(spark, data_dir).ratings())
 
 
 def monthly_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,27 +49,27 @@ def monthly_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, active users and rated movies per UTC day."""
-    return rat.daily_rating_volume(Dataset(spark, data_dir).ratings())
+    return rat.daily_rating_volume(DataFolder(spark, data_dir).ratings())
 
 
 def movie_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, lines on each half-star score."""
-    return rat.movie_score_histogram(Dataset(spark, data_dir).ratings())
+    return rat.movie_score_histogram(DataFolder(spark, data_dir).ratings())
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: volume, breadth, mean score and active period."""
-    return rat.user_rating_stats(Dataset(spark, data_dir).ratings())
+    return rat.user_rating_stats(DataFolder(spark, data_dir).ratings())
 
 
 def latest_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating per user and movie."""
-    return rat.latest_user_ratings(Dataset(spark, data_dir).ratings())
+    return rat.latest_user_ratings(DataFolder(spark, data_dir).ratings())
 
 
 def genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre, the ten best mean scores, one row per (genre, rank)."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return gen.genre_top_movies(ds.catalog(), rat.average_scores(ds.ratings()))
 
 
@@ -80,42 +80,42 @@ def genre_top_movies_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre: catalog movies, rating volume and mean score."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return gen.genre_rating_summary(ds.catalog(), ds.ratings())
 
 
 def actor_average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per actor: catalog movies, rating volume and mean score."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return gen.actor_average_scores(ds.catalog(), ds.ratings())
 
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two genres are listed on one catalog movie."""
-    return gen.genre_cooccurrence(Dataset(spark, data_dir).catalog())
+    return gen.genre_cooccurrence(DataFolder(spark, data_dir).catalog())
 
 
 def user_genre_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and genre: movies rated and mean current score."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return gen.user_genre_preferences(rat.latest_user_ratings(ds.ratings()), ds.catalog())
 
 
 def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-catalog movies without any valid rating."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return cat.unrated_movies(ds.catalog(), ds.ratings())
 
 
 def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current-catalog movie: rating volume, mean, raters, last rating
     time, tag lines and tag string, as one serving record."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     tags = ds.tags()
     return profiles.movie_profile(ds.catalog(), ds.ratings(), tags, tag_ops.tags_per_movie(tags))
 
 
 def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre and UTC month: rating lines and mean score."""
-    ds = Dataset(spark, data_dir)
+    ds = DataFolder(spark, data_dir)
     return profiles.genre_monthly_trend(ds.catalog(), ds.ratings())

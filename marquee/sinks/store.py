@@ -60,8 +60,8 @@ class Store:
         self.options = dict(options or {})
 
     @classmethod
-    def for_dataset(cls, spark: SparkSession, data_dir: str, fmt: str = "parquet") -> "Store":
-        """The store of one input dataset: a sub-folder of the shared root named
+    def for_data_folder(cls, spark: SparkSession, data_dir: str, fmt: str = "parquet") -> "Store":
+        """The store of one data folder: a sub-folder of the shared root named
         after the dataset folder, so stores of different inputs never mix."""
         digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
         base = re.sub(r"[^A-Za-z0-9._-]", "_", data_dir.rstrip("/").rsplit("/", 1)[-1]) or "data"

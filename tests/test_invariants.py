@@ -11,14 +11,14 @@ from marquee.operators import genres as gen
 from marquee.operators import ratings as rat
 from marquee.operators import tags as tag_ops
 from marquee.plans import statistics
-from marquee.plans.dataset import Dataset
+from marquee.plans.data_folder import DataFolder
 from marquee.schemas import MOVIE_CELL_FAMILIES, MOVIE_COLUMNS, MOVIE_TEXT_FIELDS
 from marquee.sources import lines as lp
 from tests.conftest import assert_same_rows, data_dir
 
 
 def test_rows_to_cells_and_back_restore_the_catalog(spark):
-    catalog = Dataset(spark, data_dir("sf0.01")).catalog()
+    catalog = DataFolder(spark, data_dir("sf0.01")).catalog()
     cells = cell_ops.rows_to_cells(catalog, "mid", MOVIE_CELL_FAMILIES)
     layout = [(family, column) for family, columns in MOVIE_CELL_FAMILIES.items() for column in columns
               if column != "_id"]
@@ -28,14 +28,14 @@ def test_rows_to_cells_and_back_restore_the_catalog(spark):
 
 
 def test_rendered_movies_parse_back_to_the_same_rows(spark):
-    movies = Dataset(spark, data_dir("sf0.01")).movies(keep_position=True)
+    movies = DataFolder(spark, data_dir("sf0.01")).movies(keep_position=True)
     rendered = movies.select("src", "line_no", F.concat_ws("^", F.col("mid").cast("string"),
                                                           *MOVIE_TEXT_FIELDS).alias("value"))
     assert_same_rows(lp.load_movies(rendered).collect(), movies.select(*MOVIE_COLUMNS).collect())
 
 
 def test_counts_sum_to_the_valid_lines(spark):
-    ratings = Dataset(spark, data_dir("sf0.01")).ratings()
+    ratings = DataFolder(spark, data_dir("sf0.01")).ratings()
     total = rat.rating_counts(ratings).agg(F.sum("count")).first()[0]
     assert total == ratings.count()
     monthly = rat.monthly_rating_counts(ratings).agg(F.sum("count")).first()[0]
@@ -43,13 +43,13 @@ def test_counts_sum_to_the_valid_lines(spark):
 
 
 def test_every_movie_keeps_its_row_when_tags_attach(spark):
-    ds = Dataset(spark, data_dir("sf0.01"))
+    ds = DataFolder(spark, data_dir("sf0.01"))
     movies = ds.movies()
     assert tag_ops.movies_with_tags(movies, tag_ops.tags_per_movie(ds.tags())).count() == movies.count()
 
 
 def test_deletes_are_idempotent(spark):
-    ds = Dataset(spark, data_dir("sf0.01"))
+    ds = DataFolder(spark, data_dir("sf0.01"))
     current = cell_ops.current_cells(ds.table("author_cells"))
     once = cell_ops.delete_cells(current, ds.table("cell_mutations"))
     twice = cell_ops.delete_cells(once, ds.table("cell_mutations"))

@@ -6,7 +6,7 @@ import pytest
 
 from marquee.operators import ratings as rat
 from marquee.plans import cells, statistics, tags, text, validation
-from marquee.plans.dataset import Dataset
+from marquee.plans.data_folder import DataFolder
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -51,7 +51,7 @@ def test_top_thirty_is_a_single_top_k(spark):
 
 
 def test_filter_on_a_stored_table_reaches_the_scan(spark, tmp_path):
-    counts = rat.rating_counts(Dataset(spark, data_dir("sf0.001")).ratings())
+    counts = rat.rating_counts(DataFolder(spark, data_dir("sf0.001")).ratings())
     counts.write.parquet(str(tmp_path / "counts"))
     stored = spark.read.parquet(str(tmp_path / "counts"))
     plan = physical(rat.frequently_rated_movies(stored))

@@ -12,7 +12,7 @@ import pytest
 
 from marquee.operators import ratings as rat
 from marquee.plans import cells, collections, ingest
-from marquee.plans.dataset import Dataset
+from marquee.plans.data_folder import DataFolder
 from marquee.sinks.store import Store, TargetIsInput
 from tests.conftest import assert_same_rows, data_dir
 
@@ -38,8 +38,8 @@ def _file_ranges(folder: str, column: str):
 def test_clustered_copies_do_not_overlap(spark, fresh_store):
     path = data_dir("sf0.01")
     ratings = ingest.cluster_by_key(spark, path)
-    assert_same_rows(ratings.collect(), Dataset(spark, path).ratings().collect())
-    store = Dataset(spark, path).store
+    assert_same_rows(ratings.collect(), DataFolder(spark, path).ratings().collect())
+    store = DataFolder(spark, path).store
     for name, key in [("ratings_by_mid", "mid"), ("ratings_by_uid", "uid"), ("tags_by_mid", "mid"),
                       ("tags_by_uid", "uid"), ("movies_by_mid", "mid")]:
         ranges = _file_ranges(store.path(f"clustered/{name}").replace("file:", ""), key)
@@ -53,7 +53,7 @@ def test_load_movie_data_rerun_gives_same_state(spark, fresh_store):
     second = sorted(tuple(r) for r in ingest.load_movie_data(spark, path).collect())
     assert first == second
     counts = {r[0]: (r[1], r[2]) for r in first}
-    ds = Dataset(spark, path)
+    ds = DataFolder(spark, path)
     for name, table in [("movies", "movie_lines"), ("ratings", "rating_lines"), ("tags", "tag_lines")]:
         written, rejected = counts[name]
         assert written + rejected == ds.table(table).count()
@@ -62,8 +62,8 @@ def test_load_movie_data_rerun_gives_same_state(spark, fresh_store):
 
 def test_append_resumes_after_an_interrupted_batch(spark, fresh_store):
     path = data_dir("sf0.001")
-    store = Store.for_dataset(spark, path)
-    lines = Dataset(spark, path).table("rating_lines")
+    store = Store.for_data_folder(spark, path)
+    lines = DataFolder(spark, path).table("rating_lines")
     first_files = lines.select("src").distinct().orderBy("src").limit(5)
     ingest.append_new_rating_files(store, lines.join(first_files, "src", "left_semi"))
     # A run that wrote its data but stopped before committing its ledger.
@@ -72,16 +72,16 @@ def test_append_resumes_after_an_interrupted_batch(spark, fresh_store):
     shutil.rmtree(os.path.join(ledger, batch))
     ingest.append_new_rating_files(store, lines)
     final = ingest.append_new_rating_files(store, lines)
-    expected = Dataset(spark, path).ratings(keep_position=True)
+    expected = DataFolder(spark, path).ratings(keep_position=True)
     assert_same_rows(final.collect(), expected.collect())
 
 
 def test_save_result_table_guards_its_own_input(spark, fresh_store):
     path = data_dir("sf0.001")
     saved = collections.save_result_table(spark, path)
-    expected = rat.average_scores(Dataset(spark, path).ratings())
+    expected = rat.average_scores(DataFolder(spark, path).ratings())
     assert_same_rows(saved.collect(), expected.collect())
-    store = Dataset(spark, path).store
+    store = DataFolder(spark, path).store
     with pytest.raises(TargetIsInput):
         store.overwrite(saved.where("avgScore > 1"), "RateMoreMovies")
     assert_same_rows(store.read("RateMoreMovies").collect(), expected.collect())
@@ -89,7 +89,7 @@ def test_save_result_table_guards_its_own_input(spark, fresh_store):
 
 def test_movies_to_cells_keeps_other_rows_and_reruns(spark, fresh_store):
     path = data_dir("sf0.001")
-    store = Dataset(spark, path).store
+    store = DataFolder(spark, path).store
     store.write_version(spark.createDataFrame([("zz-other", "info", "name", "kept")],
                                               "rowkey string, family string, qualifier string, value string"),
                         "MovieDB/cells", partition_by=["family"])
@@ -105,7 +105,7 @@ def test_catalog_merge_is_idempotent(spark, fresh_store):
     path = data_dir("sf0.001")
     from marquee.operators import catalog as cat
 
-    ds = Dataset(spark, path)
+    ds = DataFolder(spark, path)
     merged = collections.merge_catalog_into_collection(spark, path)
     incoming = ds.catalog()
     remerged = cat.merge_catalog(incoming, merged.drop("origin"))
