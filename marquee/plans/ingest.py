@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,43 +18,56 @@ from marquee.sinks.store import Store
 from marquee.sources import lines as line_parsers
 
 QUARANTINE = "quarantine"
+VALID = "valid"
+REJECTED = "rejected"
 
 
-def _parse_and_store(store: Store, source: str, lines: DataFrame, fmt: line_parsers.LineFormat,
+def _parse_and_store(store: Store, lines: DataFrame, fmt: line_parsers.LineFormat,
                      table: str, keep_position: bool = False) -> DataFrame:
-    """Parse a line table once, quarantine its rejected lines, replace stored
-    table ``table`` with its typed rows, and return that table read back.
+    """Parse a line table in one pass and replace stored table ``table``,
+    partitioned by ``status``: ``valid`` rows hold the typed columns,
+    ``rejected`` rows hold ``src, line_no, value, reason`` (the quarantine);
+    the other columns are NULL, which Parquet stores almost for free. Returns
+    the typed rows read back; ``quarantined(store, table)`` reads the rest.
+    Both reads prune to their own partition."""
+    parsed = line_parsers.parse_lines(lines, fmt)
+    names = [name for name, _ in fmt.fields]
+    valid = F.col("reason").isNull()
+    staged = parsed.select(
+        F.when(valid, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("status"),
+        *[(F.col(c) if keep_position else F.when(~valid, F.col(c))).alias(c) for c in ("src", "line_no")],
+        *[F.when(~valid, F.col(c)).alias(c) for c in ("value", "reason")],
+        *[F.when(valid, F.col(c)).alias(c) for c in names],
+    )
+    store.overwrite(staged, table, partition_by=["status"])
+    extra = ["src", "line_no"] if keep_position else []
+    return store.read(table).where(F.col("status") == VALID).select(*extra, *names)
 
-    The parse is persisted (spilled to executor disk, rebuilt from the lines
-    if an executor is lost) so that both writes read it.
-    """
-    parsed = line_parsers.parse_lines(lines, fmt).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.overwrite(line_parsers.rejected_rows(parsed), f"{QUARANTINE}/{source}")
-        return store.overwrite(line_parsers.valid_rows(parsed, fmt, keep_position), table)
-    finally:
-        parsed.unpersist()
+
+def quarantined(store: Store, table: str) -> DataFrame:
+    """The rejected lines stored with a parsed table: ``src, line_no, value, reason``."""
+    return store.read(table).where(F.col("status") == REJECTED).select(*line_parsers.REJECT_COLUMNS)
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed movie rows of the valid catalog lines, stored as table movies;
     rejects are quarantined."""
     ds = DataFolder(spark, data_dir)
-    return _parse_and_store(ds.store, "movies", ds.table("movie_lines"), line_parsers.MOVIE_FORMAT, "movies")
+    return _parse_and_store(ds.store, ds.table("movie_lines"), line_parsers.MOVIE_FORMAT, "movies")
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings of the valid rating lines, stored as table ratings;
     rejects are quarantined."""
     ds = DataFolder(spark, data_dir)
-    return _parse_and_store(ds.store, "ratings", ds.table("rating_lines"), line_parsers.RATING_FORMAT, "ratings")
+    return _parse_and_store(ds.store, ds.table("rating_lines"), line_parsers.RATING_FORMAT, "ratings")
 
 
 def load_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed tag applications of the valid tag lines, stored as table tags;
     rejects are quarantined."""
     ds = DataFolder(spark, data_dir)
-    return _parse_and_store(ds.store, "tags", ds.table("tag_lines"), line_parsers.TAG_FORMAT, "tags")
+    return _parse_and_store(ds.store, ds.table("tag_lines"), line_parsers.TAG_FORMAT, "tags")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +89,10 @@ def reload_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     after another, then summarize each table as read back."""
     ds = DataFolder(spark, data_dir)
     stored = {
-        "movies": ds.store.overwrite(ds.movies(), "movies"),
-        "ratings": ds.store.overwrite(ds.ratings(), "ratings"),
-        "tags": ds.store.overwrite(ds.tags(), "tags"),
+        "movies": _parse_and_store(ds.store, ds.table("movie_lines"), line_parsers.MOVIE_FORMAT, "movies"),
+        "ratings": _parse_and_store(ds.store, ds.table("rating_lines"), line_parsers.RATING_FORMAT,
+                                    "ratings"),
+        "tags": _parse_and_store(ds.store, ds.table("tag_lines"), line_parsers.TAG_FORMAT, "tags"),
     }
     summaries = [
         df.agg(F.count(F.lit(1)).alias("n_rows"), F.sum("mid").alias("mid_sum")).select(
@@ -117,15 +130,16 @@ def load_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup-clustered copies, and return per stored output its rows written
     and the lines its parser set aside.
 
-    Each line table is parsed once, feeding both its quarantine and its
-    stored table; every later step reads the stored tables, so the raw text
-    is not parsed again.
+    Each line table is parsed in one pass into its stored table, whose
+    ``rejected`` partition is its quarantine; every later step reads the
+    stored tables, so the raw text is not parsed again.
     """
     ds = DataFolder(spark, data_dir)
     store = ds.store
+
     def load(source: str, table: str, fmt: line_parsers.LineFormat) -> DataFrame:
         keep_position = source == "movies"
-        return _parse_and_store(store, source, ds.table(table), fmt,
+        return _parse_and_store(store, ds.table(table), fmt,
                                 "movies_positioned" if keep_position else source, keep_position)
 
     loaded = run_together(
@@ -149,7 +163,7 @@ def load_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def summary(name: str, df: DataFrame, rejected_from: str | None) -> DataFrame:
         flags = df.select(F.lit(True).alias("_written"))
         if rejected_from is not None:
-            rejects = store.read(f"{QUARANTINE}/{rejected_from}")
+            rejects = quarantined(store, rejected_from)
             flags = flags.unionByName(rejects.select(F.lit(False).alias("_written")))
         return flags.agg(
             F.count(F.when(F.col("_written"), F.lit(1))).alias("rows_written"),
@@ -157,7 +171,7 @@ def load_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
         ).select(F.lit(name).alias("table_name"), "rows_written", "rows_rejected")
 
     parts = [
-        summary("movies", stored_movies, "movies"),
+        summary("movies", stored_movies, "movies_positioned"),
         summary("ratings", ratings, "ratings"),
         summary("tags", tags, "tags"),
         summary("movies_with_tags", with_tags, None),

@@ -110,3 +110,16 @@ def test_catalog_merge_is_idempotent(spark, fresh_store):
     incoming = ds.catalog()
     remerged = cat.merge_catalog(incoming, merged.drop("origin"))
     assert_same_rows(remerged.drop("origin").collect(), merged.drop("origin").collect())
+
+
+def test_loaders_keep_rejected_lines_in_their_quarantine_partition(spark, fresh_store):
+    from marquee.plans import ingest_sql
+    from tests.conftest import duckdb_rows
+
+    path = data_dir("sf0.01")
+    store = DataFolder(spark, path).store
+    for job, table in ((ingest.load_movies, "movies"), (ingest.load_ratings, "ratings"), (ingest.load_tags, "tags")):
+        job(spark, path).count()
+        expected = duckdb_rows(path, f"SELECT src, line_no, value, reason FROM ({ingest_sql.REJECTED_LINES_SQL}) "
+                                     f"WHERE source = '{table}'")
+        assert_same_rows(ingest.quarantined(store, table).collect(), expected)
