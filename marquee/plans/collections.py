@@ -14,6 +14,7 @@ from marquee.operators import tags as tag_ops
 from marquee.operators.views import select_from_view as select_view
 from marquee.plans.concurrent import run_together
 from marquee.plans.data_folder import DataFolder
+from marquee.schemas import MOVIE_TEXT_FIELDS
 from marquee.sinks.layout import search_documents
 from marquee.sources import documents as docs
 
@@ -22,8 +23,12 @@ COUNT_RECORD = {"mid": 32, "count": 32}
 
 
 def _typed_movies(ds: DataFolder) -> DataFrame:
-    rows, rejects = docs.scan_typed_collection(ds.table("movie_docs"), with_rejects=True)
-    ds.store.overwrite(rejects, "quarantine/movie_docs")
+    """Typed Movie documents, stored in one pass with the unusable documents
+    as the table's ``rejected`` partition."""
+    typed = docs.typed_documents(ds.table("movie_docs"))
+    rows, _ = ds.store.overwrite_split(
+        typed, "movie_documents", F.col(docs.ID_FIELD).isNotNull(),
+        accepted_columns=["_id", docs.ID_FIELD, *MOVIE_TEXT_FIELDS], rejected_columns=["doc"])
     return rows
 
 

@@ -18,35 +18,28 @@ from marquee.sinks.store import Store
 from marquee.sources import lines as line_parsers
 
 QUARANTINE = "quarantine"
-VALID = "valid"
-REJECTED = "rejected"
 
 
 def _parse_and_store(store: Store, lines: DataFrame, fmt: line_parsers.LineFormat,
                      table: str, keep_position: bool = False) -> DataFrame:
-    """Parse a line table in one pass and replace stored table ``table``,
-    partitioned by ``status``: ``valid`` rows hold the typed columns,
-    ``rejected`` rows hold ``src, line_no, value, reason`` (the quarantine);
-    the other columns are NULL, which Parquet stores almost for free. Returns
-    the typed rows read back; ``quarantined(store, table)`` reads the rest.
-    Both reads prune to their own partition."""
-    parsed = line_parsers.parse_lines(lines, fmt)
+    """Parse a line table in one pass and replace stored table ``table``: its
+    ``accepted`` partition holds the typed rows, its ``rejected`` partition
+    the quarantined lines (``src, line_no, value, reason``). Returns the
+    typed rows read back; ``quarantined(store, table)`` reads the rest."""
     names = [name for name, _ in fmt.fields]
-    valid = F.col("reason").isNull()
-    staged = parsed.select(
-        F.when(valid, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("status"),
-        *[(F.col(c) if keep_position else F.when(~valid, F.col(c))).alias(c) for c in ("src", "line_no")],
-        *[F.when(~valid, F.col(c)).alias(c) for c in ("value", "reason")],
-        *[F.when(valid, F.col(c)).alias(c) for c in names],
+    position = ["src", "line_no"]
+    accepted, _ = store.overwrite_split(
+        line_parsers.parse_lines(lines, fmt), table, F.col("reason").isNull(),
+        accepted_columns=names,
+        rejected_columns=([] if keep_position else position) + ["value", "reason"],
+        shared_columns=position if keep_position else [],
     )
-    store.overwrite(staged, table, partition_by=["status"])
-    extra = ["src", "line_no"] if keep_position else []
-    return store.read(table).where(F.col("status") == VALID).select(*extra, *names)
+    return accepted
 
 
 def quarantined(store: Store, table: str) -> DataFrame:
     """The rejected lines stored with a parsed table: ``src, line_no, value, reason``."""
-    return store.read(table).where(F.col("status") == REJECTED).select(*line_parsers.REJECT_COLUMNS)
+    return store.read(table).where(F.col("status") == "rejected").select(*line_parsers.REJECT_COLUMNS)
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:

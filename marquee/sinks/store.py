@@ -17,7 +17,8 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORE_ROOT_CONF = "marquee.store.root"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -92,6 +93,27 @@ class Store:
         writer.save(target)
         return self.read(name, fmt=fmt)
 
+    def overwrite_split(self, df: DataFrame, name: str, accepted: Column, accepted_columns: list[str],
+                        rejected_columns: list[str], shared_columns: list[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """Replace table ``name`` with ``df`` in one pass, partitioned by
+        ``status``: accepted rows keep ``accepted_columns``, rejected rows keep
+        ``rejected_columns``, both keep ``shared_columns``; every other cell is
+        NULL, which Parquet stores almost for free. Returns the accepted and
+        the rejected rows read back; each read prunes to its partition."""
+        status = F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected"))
+        ordered = list(dict.fromkeys([*shared_columns, *accepted_columns, *rejected_columns]))
+        staged = df.select(
+            status.alias("status"),
+            *[F.col(c) if c in shared_columns
+              else F.when(accepted, F.col(c)).alias(c) if c in accepted_columns
+              else F.when(~accepted, F.col(c)).alias(c)
+              for c in ordered],
+        )
+        self.overwrite(staged, name, partition_by=["status"])
+        table = self.read(name)
+        return (table.where(F.col("status") == "accepted").select(*shared_columns, *accepted_columns),
+                table.where(F.col("status") == "rejected").select(*shared_columns, *rejected_columns))
+
     def read(self, name: str, fmt: str | None = None) -> DataFrame:
         return self.spark.read.format(fmt or self.fmt).options(**self.options).load(self.path(name))
 
