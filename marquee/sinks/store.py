@@ -91,6 +91,9 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
+        if partition_by:
+            # An empty result writes no partition folders; the known schema still reads back.
+            return self.spark.read.schema(df.schema).format(fmt or self.fmt).options(**self.options).load(target)
         return self.read(name, fmt=fmt)
 
     def overwrite_split(self, df: DataFrame, name: str, accepted: Column, accepted_columns: list[str],
@@ -109,8 +112,11 @@ class Store:
               else F.when(~accepted, F.col(c)).alias(c)
               for c in ordered],
         )
-        self.overwrite(staged, name, partition_by=["status"])
-        table = self.read(name)
+        target = self.path(name)
+        self._refuse_own_input(staged, target)
+        staged.write.mode("overwrite").format(self.fmt).options(**self.options).partitionBy("status").save(target)
+        # The written schema is known, so an empty table (no partitions) reads back too.
+        table = self.spark.read.schema(staged.schema).format(self.fmt).options(**self.options).load(target)
         return (table.where(F.col("status") == "accepted").select(*shared_columns, *accepted_columns),
                 table.where(F.col("status") == "rejected").select(*shared_columns, *rejected_columns))
 
@@ -159,4 +165,4 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
-        return self.spark.read.format(self.fmt).load(target)
+        return self.spark.read.schema(df.schema).format(self.fmt).load(target)

@@ -345,3 +345,19 @@ def test_inferred_scan_reads_quoted_field_names(spark):
     assert dict(rows.dtypes) == {"a b": "bigint", "c:d": "string", "e`f": "double", "n": "string"}
     got = sorted((r["a b"], r["c:d"], r["e`f"], r["n"]) for r in rows.collect())
     assert got == [(1, "x", 2.5, '{"x":[1,2]}'), (2, None, None, None)]
+
+
+def test_split_write_of_an_empty_table_reads_back_empty(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="store-"))
+    empty = spark.createDataFrame([], "src string, line_no long, value string, reason string, mid long")
+    accepted, rejected = store.overwrite_split(empty, "T", F.col("reason").isNull(), ["mid"],
+                                               ["src", "line_no", "value", "reason"])
+    assert accepted.count() == 0 and rejected.count() == 0
+    assert accepted.columns == ["mid"]
+
+
+def test_partitioned_and_versioned_writes_of_empty_tables_read_back(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="store-"))
+    empty = spark.createDataFrame([], "rowkey string, family string, qualifier string, value string")
+    assert store.overwrite(empty, "cells", partition_by=["family"]).count() == 0
+    assert store.write_version(empty, "versions", partition_by=["family"]).count() == 0
