@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import catalog as cat
 from marquee.operators import ratings as rat
-from marquee.operators import tags as tag_ops
 from marquee.plans.data_folder import DataFolder
 
 
@@ -39,5 +38,4 @@ def ratings_for_unknown_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def tags_for_unknown_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid tag applications whose mid no catalog line defines."""
     ds = DataFolder(spark, data_dir)
-    tags = ds.tags()
-    return cat.unknown_movie_tags(tags, tag_ops.tags_per_movie(tags), ds.movies())
+    return cat.unknown_movie_tags(ds.tags(), ds.movies())
