@@ -24,7 +24,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
@@ -48,8 +48,8 @@ def least_overlap(size: int, percent: int) -> int:
 
 
 def front_length(size: int, percent: int) -> int:
-    """Similar sets share at least min(1 + size // 50) n-grams, over the two, of these fronts."""
-    return min(size, size - least_overlap(size, percent) + 1 + size // 50)
+    """Two similar sets share 1 + size // 20 n-grams of these fronts or more, by the smaller size."""
+    return min(size, size - least_overlap(size, percent) + 1 + size // 20)
 
 
 def frequent_ngrams(docs: DataFrame) -> np.ndarray:
@@ -99,11 +99,16 @@ def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     classes = sets.where("size > 0").select("set", "size", "front").dropDuplicates(["set"])
     fronts = classes.select("set", F.explode("front").alias("ngram"))
     shared = fronts.groupBy("ngram").agg(F.min("set").alias("group"), F.max("set").alias("last")).where("group < last")
-    least = 1 + F.floor(F.ceil(F.col("size") * percent / 100) / 50)
-    joined = (fronts.join(shared.select("ngram", "group"), "ngram").groupBy("set")
-              .agg(F.count("*").alias("shared"), F.collect_set("group").alias("groups")))
-    members = (joined.join(classes.select("set", "size"), "set").where(F.col("shared") >= least)
-               .select("set", "size", F.explode("groups").alias("group")))
+    # What a set shares with the smallest set similar to it, at least.
+    least = 1 + F.floor(F.ceil(F.col("size") * percent / 100) / 20)
+    met = fronts.join(shared.select("ngram", "group"), "ngram").groupBy("set", "group").agg(F.count("*").alias("shared"))
+    rarest_first = Window.partitionBy("set").orderBy("shared", "group")
+    met = met.select("*", F.sum("shared").over(Window.partitionBy("set")).alias("all"),
+                     F.sum("shared").over(rarest_first.rowsBetween(Window.unboundedPreceding, 0)).alias("so_far"))
+    # A set may leave the groups it met by chance: as long as it and a similar set give up
+    # less than they share, both stay in one group.
+    members = (met.join(classes.select("set", "size"), "set").where((F.col("all") >= least) & (F.col("so_far") * 2 >= least))
+               .select("set", "size", "group"))
     return stored(members, "members")
 
 
