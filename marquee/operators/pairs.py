@@ -6,28 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class ProductTooLarge(ValueError):
-    """Raised when neither side of a product is small enough to replicate."""
-
-
-def all_pairs(left: DataFrame, right: DataFrame, max_small_side_rows: int = 100_000) -> DataFrame:
+def all_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every pair ``(a, b)`` of a left row and a right row, duplicates kept.
 
-    The output is the product of the inputs, so the job is only meaningful
-    when one side is small. The smaller side is counted first; it is
-    replicated to every task of the other side only when its row count is
-    within ``max_small_side_rows``, otherwise the call refuses rather than
-    shuffling a quadratic product. ``left`` and ``right`` each have one column.
+    ``left`` and ``right`` each have one column. Spark replicates a side that
+    is small and otherwise multiplies partition by partition.
     """
     a = left.select(F.col(left.columns[0]).cast("double").alias("a"))
     b = right.select(F.col(right.columns[0]).cast("double").alias("b"))
-    n_a = a.count()
-    if n_a <= max_small_side_rows:
-        return F.broadcast(a).join(b, how="cross").select("a", "b")
-    n_b = b.count()
-    if n_b <= max_small_side_rows:
-        return a.join(F.broadcast(b), how="cross").select("a", "b")
-    raise ProductTooLarge(
-        f"both sides exceed {max_small_side_rows} rows ({n_a} and {n_b}); "
-        "a product of this size is not computed"
-    )
+    return a.crossJoin(b)

@@ -57,10 +57,12 @@ def scan_family_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current author cell as a labelled text line, written as text."""
+    """Every current author cell as one labelled ``line``, also written as text.
+    The returned rows are the computed ones: a value with a line break stays whole."""
     ds = DataFolder(spark, data_dir)
     lines = cell_ops.dump_cells(_author_cells(ds))
-    return ds.store.overwrite(lines, "cora_dump", fmt="text")
+    ds.store.overwrite(lines, "cora_dump", fmt="text")
+    return lines
 
 
 def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:

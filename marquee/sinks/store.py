@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STORE_ROOT_CONF = "marquee.store.root"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
-_VERSION_DIR = re.compile(r"^v(\d{6})$")
+_VERSION_DIR = re.compile(r"^v(\d{6,})$")
 
 
 class StoreNotConfigured(RuntimeError):
@@ -46,9 +47,9 @@ def shared_root(spark: SparkSession) -> str:
     return f"{checkpoint.rstrip('/')}/marquee-store/{spark.sparkContext.applicationId}"
 
 
-def _normalize(path: str) -> str:
-    path = re.sub(r"^file:(//)?", "", path)
-    return "/" + path.lstrip("/")
+def _comparable(uri: str) -> str:
+    """A fully qualified location with its escapes decoded and ``file:///x`` as ``file:/x``."""
+    return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))
 
 
 class Store:
@@ -73,9 +74,10 @@ class Store:
 
     # -- whole-table replacement -------------------------------------------
     def _refuse_own_input(self, df: DataFrame, target: str) -> None:
-        prefix = _normalize(target).rstrip("/") + "/"
+        fs, path = self._fs(target)
+        prefix = _comparable(fs.makeQualified(path).toUri().toString()).rstrip("/") + "/"
         for source in df.inputFiles():
-            if _normalize(source).startswith(prefix):
+            if _comparable(source).startswith(prefix):
                 raise TargetIsInput(f"refusing to overwrite {target}: the DataFrame reads {source}")
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None,

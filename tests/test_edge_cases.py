@@ -18,7 +18,8 @@ from marquee.operators import cells as cell_ops
 from marquee.operators import genres as gen
 from marquee.operators import ratings as rat
 from marquee.operators import tags as tag_ops
-from marquee.operators.pairs import ProductTooLarge, all_pairs
+from marquee.functions import epoch_yearmonth
+from marquee.operators.pairs import all_pairs
 from marquee.operators.text import word_count
 from marquee.sinks.layout import search_documents
 from marquee.sinks.store import Store, TargetIsInput
@@ -200,13 +201,35 @@ def test_word_count_follows_java_split(spark):
 
 
 def test_all_pairs(spark):
-    left = spark.createDataFrame([(1.1,), (1.2,), (1.3,)], "x double")
-    right = spark.createDataFrame([(2.1,), (2.2,), (2.3,)], "y double")
-    assert all_pairs(left, right).count() == 9
+    left = spark.createDataFrame([(7.0,), (7.0,), (None,)], "x double")
+    right = spark.createDataFrame([(-4.5,), (0.0,)], "y double")
+    got = sorted((tuple(row) for row in all_pairs(left, right).collect()), key=repr)
+    assert got == sorted([(7.0, -4.5)] * 2 + [(7.0, 0.0)] * 2 + [(None, -4.5), (None, 0.0)], key=repr)
     assert all_pairs(left, right.limit(0)).count() == 0
-    big = spark.range(20).select(F.col("id").cast("double"))
-    with pytest.raises(ProductTooLarge):
-        all_pairs(big, big, max_small_side_rows=10)
+
+
+def test_times_beyond_any_date_have_no_month(spark):
+    times = spark.createDataFrame([(0,), (1_500_000_000_000_000,), (4_102_444_800,)], "ts long")
+    assert [row[0] for row in times.select(epoch_yearmonth(F.col("ts"))).collect()] == [197001, None, 210001]
+
+
+def test_versions_go_beyond_a_million(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for version in (999_999, 1_000_000):
+        spark.range(version % 7 + 1).write.parquet(store.version_path("T", version))
+    assert store.versions("T") == [999_999, 1_000_000]
+    store.write_version(store.read_current("T"), "T")
+    assert store.versions("T")[-1] == 1_000_001
+
+
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_own_input_is_refused_however_the_root_is_written(spark, tmp_path, prefix):
+    root = tmp_path / "a root"
+    Store(spark, str(root)).overwrite(spark.range(3), "T")
+    own = spark.read.parquet(f"{root}/T")
+    with pytest.raises(TargetIsInput):
+        Store(spark, f"{prefix}{root}").overwrite(own.where("id > 0"), "T")
+    assert spark.read.parquet(f"{root}/T").count() == 3
 
 
 # -- documents ------------------------------------------------------------------
