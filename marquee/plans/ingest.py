@@ -20,26 +20,27 @@ from marquee.sources import lines as line_parsers
 QUARANTINE = "quarantine"
 
 
-def _parse_and_store(store: Store, lines: DataFrame, fmt: line_parsers.LineFormat,
-                     table: str, keep_position: bool = False) -> DataFrame:
-    """Parse a line table in one pass and replace stored table ``table``: its
-    ``accepted`` partition holds the typed rows, its ``rejected`` partition
-    the quarantined lines (``src, line_no, value, reason``). Returns the
-    typed rows read back; ``quarantined(store, table)`` reads the rest."""
-    names = [name for name, _ in fmt.fields]
-    position = ["src", "line_no"]
+def _parse(store: Store, lines: DataFrame, fmt: line_parsers.LineFormat, table: str) -> DataFrame:
+    """Parse a line table in one pass and keep the outcome beside the stored
+    tables: the typed rows with their ``src`` and ``line_no``, which are
+    returned, and the rejects, which ``quarantined(store, table)`` reads."""
     accepted, _ = store.overwrite_split(
-        line_parsers.parse_lines(lines, fmt), table, F.col("reason").isNull(),
-        accepted_columns=names,
-        rejected_columns=([] if keep_position else position) + ["value", "reason"],
-        shared_columns=position if keep_position else [],
+        line_parsers.parse_lines(lines, fmt), f"parsed/{table}", F.col("reason").isNull(),
+        accepted_columns=[name for name, _ in fmt.fields],
+        rejected_columns=["value", "reason"],
+        shared_columns=["src", "line_no"],
     )
     return accepted
 
 
+def _parse_and_store(store: Store, lines: DataFrame, fmt: line_parsers.LineFormat, table: str) -> DataFrame:
+    """Replace stored table ``table`` with the typed rows of the valid lines, and nothing else."""
+    return store.overwrite(_parse(store, lines, fmt, table).drop("src", "line_no"), table)
+
+
 def quarantined(store: Store, table: str) -> DataFrame:
-    """The rejected lines stored with a parsed table: ``src, line_no, value, reason``."""
-    return store.read(table).where(F.col("status") == "rejected").select(*line_parsers.REJECT_COLUMNS)
+    """The lines rejected by the last load of ``table``: ``src, line_no, value, reason``."""
+    return store.read(f"parsed/{table}").where(F.col("status") == "rejected").select(*line_parsers.REJECT_COLUMNS)
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,28 +124,21 @@ def load_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup-clustered copies, and return per stored output its rows written
     and the lines its parser set aside.
 
-    Each line table is parsed in one pass into its stored table, whose
-    ``rejected`` partition is its quarantine; every later step reads the
-    stored tables, so the raw text is not parsed again.
+    Each line table is parsed in one pass; every later step reads stored
+    tables, so the raw text is not parsed again.
     """
     ds = DataFolder(spark, data_dir)
     store = ds.store
 
-    def load(source: str, table: str, fmt: line_parsers.LineFormat) -> DataFrame:
-        keep_position = source == "movies"
-        return _parse_and_store(store, ds.table(table), fmt,
-                                "movies_positioned" if keep_position else source, keep_position)
+    def load_catalog() -> tuple[DataFrame, DataFrame]:
+        positioned = _parse(store, ds.table("movie_lines"), line_parsers.MOVIE_FORMAT, "movies")
+        return positioned, store.overwrite(positioned.drop("src", "line_no"), "movies")
 
-    loaded = run_together(
-        lambda: load("movies", "movie_lines", line_parsers.MOVIE_FORMAT),
-        lambda: load("ratings", "rating_lines", line_parsers.RATING_FORMAT),
-        lambda: load("tags", "tag_lines", line_parsers.TAG_FORMAT),
+    (movies, stored_movies), ratings, tags = run_together(
+        load_catalog,
+        lambda: _parse_and_store(store, ds.table("rating_lines"), line_parsers.RATING_FORMAT, "ratings"),
+        lambda: _parse_and_store(store, ds.table("tag_lines"), line_parsers.TAG_FORMAT, "tags"),
     )
-    stored = dict(zip(["movies", "ratings", "tags"], loaded))
-    movies = stored["movies"]
-    stored_movies = store.overwrite(movies.drop("src", "line_no"), "movies")
-    ratings = stored["ratings"]
-    tags = stored["tags"]
     tag_strings = store.overwrite(tag_ops.tags_per_movie(tags), "tags_per_movie")
     latest = cat.current_catalog(movies).join(tag_strings, "mid", "left")
     with_tags, documents, _ = run_together(
@@ -164,7 +158,7 @@ def load_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
         ).select(F.lit(name).alias("table_name"), "rows_written", "rows_rejected")
 
     parts = [
-        summary("movies", stored_movies, "movies_positioned"),
+        summary("movies", stored_movies, "movies"),
         summary("ratings", ratings, "ratings"),
         summary("tags", tags, "tags"),
         summary("movies_with_tags", with_tags, None),

@@ -135,15 +135,15 @@ class Store:
         path = jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of a versioned table (those with ``_SUCCESS``)."""
+    def versions(self, name: str, after: int = -1) -> list[int]:
+        """Committed versions (those with ``_SUCCESS``) of a versioned table, from ``after`` + 1 on."""
         fs, path = self._fs(self.path(name))
         if not fs.exists(path):
             return []
         found = []
         for status in fs.listStatus(path):
             match = _VERSION_DIR.match(status.getPath().getName())
-            if match and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if match and int(match.group(1)) > after and fs.exists(status.getPath().suffix("/_SUCCESS")):
                 found.append(int(match.group(1)))
         return sorted(found)
 

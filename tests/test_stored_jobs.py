@@ -112,7 +112,19 @@ def test_catalog_merge_is_idempotent(spark, fresh_store):
     assert_same_rows(remerged.drop("origin").collect(), merged.drop("origin").collect())
 
 
-def test_loaders_keep_rejected_lines_in_their_quarantine_partition(spark, fresh_store):
+def test_loaded_tables_hold_the_typed_rows_and_nothing_else(spark, fresh_store):
+    path = data_dir("sf0.001")
+    ds = DataFolder(spark, path)
+    expected = {"movies": ds.movies(), "ratings": ds.ratings(), "tags": ds.tags()}
+    for job in (ingest.reload_base_tables, ingest.load_movie_data):
+        job(spark, path).collect()
+        for name, rows in expected.items():
+            table = ds.store.read(name)
+            assert table.dtypes == rows.dtypes
+            assert_same_rows(table.collect(), rows.collect())
+
+
+def test_loaders_keep_rejected_lines_apart(spark, fresh_store):
     from marquee.plans import ingest_sql
     from tests.conftest import duckdb_rows
 
