@@ -59,28 +59,27 @@ def conflicting_movie_lines(positioned_movies: DataFrame) -> DataFrame:
 
 def unknown_movie_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings of mids that no catalog row defines: ``mid, n_ratings, n_users,
-    first_ts, last_ts``. The ratings are filtered to unknown mids first (an
-    anti join against the catalog's distinct mids, which adaptive execution
-    broadcasts when small), so the distinct-user count runs only over them."""
-    unknown = ratings.join(movies.select("mid").distinct(), "mid", "left_anti")
-    return unknown.groupBy("mid").agg(
+    first_ts, last_ts``. The ratings are reduced to one row per mid before the
+    anti join, so a movie with very many ratings is never sent to one task raw."""
+    per_movie = ratings.groupBy("mid").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_distinct("uid").alias("n_users"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
+    return per_movie.join(movies.select("mid").distinct(), "mid", "left_anti")
 
 
 def unknown_movie_tags(tags: DataFrame, movies: DataFrame, separator: str = "|") -> DataFrame:
     """Tag applications of mids that no catalog row defines: ``mid, n_tags,
     n_users, tags`` (the mid's distinct tags joined as ``tags_per_movie``
-    joins them). Filtered to unknown mids before aggregating, as above."""
-    unknown = tags.join(movies.select("mid").distinct(), "mid", "left_anti")
-    return unknown.groupBy("mid").agg(
+    joins them). Reduced to one row per mid before the anti join, as above."""
+    per_movie = tags.groupBy("mid").agg(
         F.count(F.lit(1)).alias("n_tags"),
         F.count_distinct("uid").alias("n_users"),
         F.concat_ws(separator, F.array_sort(F.collect_set("tag"))).alias("tags"),
     )
+    return per_movie.join(movies.select("mid").distinct(), "mid", "left_anti")
 
 
 def unrated_movies(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
