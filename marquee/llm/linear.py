@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ class SparseRows:
         self.index = np.concatenate([i for i, _ in rows] or [np.empty(0, np.int64)]).astype(np.int64)
         self.value = np.concatenate([v for _, v in rows] or [np.empty(0)]).astype(np.float64)
 
+    @classmethod
+    def from_lists(cls, index: pa.ChunkedArray, value: pa.ChunkedArray, width: int) -> SparseRows:
+        """The same from two columns of lists, without a Python object per number."""
+        rows = cls([], width)
+        rows.sizes = pc.list_value_length(index).to_numpy().astype(np.int64)
+        rows.row = np.repeat(np.arange(len(index)), rows.sizes)
+        rows.index = pc.list_flatten(index).to_numpy().astype(np.int64)
+        rows.value = pc.list_flatten(value).to_numpy().astype(np.float64)
+        return rows
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, self.value * weights[self.index], minlength=len(self.sizes))
 

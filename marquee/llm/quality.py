@@ -99,9 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_row
 
     rated = labelled_sample(docs, labels, label, sample_rows)
     sample = rated.mapInArrow(featurise, "index array<int>, value array<float>, label double").toArrow()
-    index, value = sample["index"].to_pylist(), sample["value"].to_pylist()
-    rows = SparseRows([(np.array(i, np.int64), np.array(v)) for i, v in zip(index, value)], WIDTH)
-    return fit_grades(rows, sample["label"].to_numpy())
+    return fit_grades(SparseRows.from_lists(sample["index"], sample["value"], WIDTH), sample["label"].to_numpy())
 
 
 def grade_batch(texts: list[bytes], model: GradeModel) -> tuple[np.ndarray, np.ndarray]:
