@@ -16,10 +16,11 @@ from marquee.llm.scratch import stored
 
 SUBSETS = 32  # a power of two, 8 at least
 IDF_BAND = (1.5, 4.5)
+SLOTS = 4096  # a power of two
 
 
 def terms(text: Column) -> Column:
-    """Hashes of the distinct lower-case terms of a text: runs of letters and digits."""
+    """The distinct lower-case terms of a text: runs of letters and digits."""
     words = F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     return F.array_distinct(words)
 
@@ -34,17 +35,35 @@ def lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFr
     return counted.where(idf.between(*idf_band)).select(F.xxhash64("word").alias("term")).distinct()
 
 
-def subset_hashes(found: Column, otherwise: Column) -> Column:
+def lookup(lexicon: DataFrame) -> Column:
+    """The lexicon as one constant, which the size bound of ``lexicon`` allows:
+    its terms in ``SLOTS`` lists by their upper bits."""
+    slots = lexicon.sparkSession.range(SLOTS).select(F.col("id").alias("slot"), F.lit(None).cast("long").alias("term"))
+    lists = slots.unionByName(lexicon.select(slot("term").alias("slot"), "term")).groupBy("slot").agg(F.collect_list("term").alias("terms"))
+    table = lists.agg(F.to_json(F.sort_array(F.collect_list(F.struct("slot", "terms")))["terms"])).first()[0]
+    return F.from_json(F.lit(table), "array<array<long>>")
+
+
+def slot(term: Column | str) -> Column:
+    return F.shiftrightunsigned(term, 64 - SLOTS.bit_length() + 1)
+
+
+def lexicon_terms(text: Column, known: Column) -> Column:
+    """The sorted hashes of a text's distinct terms that the lexicon holds."""
+    hashes = F.transform(F.filter(terms(text), lambda word: word != ""), lambda word: F.xxhash64(word))
+    return F.sort_array(F.filter(hashes, lambda term: F.array_contains(F.get(known, slot(term).cast("int")), term)))
+
+
+def subset_hashes(ordered: Column, otherwise: Column) -> Column:
     """One hash per lexicon subset over the sorted terms in it ('' where the
     document has none). A text without any lexicon term gets ``otherwise``."""
-    ordered = F.sort_array(found)
     # Dealt in two steps, by three bits and by two more, so that each term is looked at 12 times and not 32.
     eighths = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.filter(ordered, lambda term: term.bitwiseAND(F.lit(7)) == i))
     subsets = F.flatten(F.transform(eighths, lambda some: F.transform(
         F.array(*[F.lit(i) for i in range(0, SUBSETS, 8)]), lambda i: F.filter(some, lambda term: term.bitwiseAND(F.lit(SUBSETS - 8)) == i))))
     hashes = F.transform(subsets, lambda some: F.when(
         F.size(some) > 0, F.substring(F.lower(F.hex(F.xxhash64(some))), 1, 8)).otherwise(""))
-    return F.when(F.size(found) > 0, hashes).otherwise(F.array(F.lower(F.hex(otherwise))))
+    return F.when(F.size(ordered) > 0, hashes).otherwise(F.array(F.lower(F.hex(otherwise))))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -57,7 +76,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def with_next(docs: DataFrame, column: str, result: str) -> DataFrame:
     """Add the ``column`` of the next row (after the last: of the first) as
-    ``result``, and the row's number in its bucket as ``row``. Rows are ordered by ``doc_id`` and ``text_hash``; ``bucket`` rises
+    ``result``. Rows are ordered by ``doc_id`` and ``text_hash``; ``bucket`` rises
     with that order, and only the first row of each bucket is seen outside it."""
     order = ["doc_id", "text_hash"]
     heads = docs.groupBy("bucket").agg(F.min(F.struct(*order)).alias("head"))
@@ -68,7 +87,7 @@ def with_next(docs: DataFrame, column: str, result: str) -> DataFrame:
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     following = firsts.select(F.col("of").alias("bucket"), F.coalesce(F.lead("first").over(along), F.first("first").over(whole)).alias("following"))
     within = Window.partitionBy("bucket").orderBy(*order)
-    return (docs.withColumns({result: F.lead(F.struct(column)).over(within), "row": F.row_number().over(within)}).join(following, "bucket")
+    return (docs.withColumn(result, F.lead(F.struct(column)).over(within)).join(following, "bucket")
             .withColumn(result, F.coalesce(result, "following")[column]).drop("following"))
 
 
@@ -90,21 +109,13 @@ def fingerprints(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> D
     length = F.length("text")
     kept = (length - F.floor(length / 2)).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), kept), F.substring(F.col("next_text"), F.lit(1), (length - kept).cast("int")))
-    variants = ordered.select("bucket", "row", "doc_id", "text_hash", "text", edited.alias("edited"), length.cast("long").alias("n_chars"))
-    facts = variants.select("bucket", "row", "doc_id", "text_hash", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                            F.xxhash64("edited").alias("edited_hash"))
-    # Only the row's number travels with each term; the facts join the finished sets.
-    bodies = variants.select("bucket", "row", F.inline(F.array(F.struct(F.lit(False).alias("changed"), F.col("text").alias("body")),
-                                                               F.struct(F.lit(True).alias("changed"), F.col("edited").alias("body")))))
-    found = bodies.select("bucket", "row", "changed", F.explode(terms("body")).alias("word")).select("bucket", "row", "changed", F.xxhash64("word").alias("term"))
-    sets = (found.join(F.broadcast(lexicon(texts, idf_band)), "term").groupBy("bucket", "row")
-            .agg(F.collect_set(F.when(~F.col("changed"), F.col("term"))).alias("own"),
-                 F.collect_set(F.when(F.col("changed"), F.col("term"))).alias("other")))
-    none = F.array().cast("array<long>")
-    hashed = stored(facts.join(sets, ["bucket", "row"], "left").select(
-        "bucket", "doc_id", "text_hash", "n_chars", "edited_sha256",
-        subset_hashes(F.coalesce("own", none), F.col("text_hash")).alias("parts"),
-        subset_hashes(F.coalesce("other", none), F.col("edited_hash")).alias("edited_parts")), "fingerprints")
+    known = lookup(lexicon(texts, idf_band))
+    variants = ordered.select("bucket", "doc_id", "text_hash", "text", edited.alias("edited"), length.cast("long").alias("n_chars"))
+    found = variants.select("bucket", "doc_id", "text_hash", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.xxhash64("edited").alias("edited_hash"),
+                            lexicon_terms(F.col("text"), known).alias("own"), lexicon_terms(F.col("edited"), known).alias("other"))
+    hashed = stored(found.select("bucket", "doc_id", "text_hash", "n_chars", "edited_sha256",
+                                 subset_hashes(F.col("own"), F.col("text_hash")).alias("parts"),
+                                 subset_hashes(F.col("other"), F.col("edited_hash")).alias("edited_parts")), "fingerprints")
     return with_next(hashed, "parts", "next_parts").select(
         "doc_id", "n_chars", "edited_sha256", F.array_join("parts", "-").alias("fingerprint"),
         F.array_join("edited_parts", "-").alias("edited_fingerprint"),
