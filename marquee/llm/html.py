@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 
 from marquee.llm.words import slices
 
-# Elements whose content is never page text.
-_HIDDEN = "script|style|noscript|template|title|svg|iframe|textarea|select|button|object|math"
+# Elements whose content is never page text. Raw text runs to its end tag or the page's end. The others hide
+# something only if their end tag comes before the next element of their name; else just the tag is left out.
+_RAW = "script|style|title|textarea|iframe"
+_HIDDEN = "noscript|template|svg|select|button|object|math"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
+    rf"|<(?:svg|math)(?=[\s/>])[^>]*+(?<=/)>|<({_HIDDEN})(?=[\s/>])[^>]*+>(?:[^<]|<(?!/?\2[\s/>]))*+</\2\s*>"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<[/!?]?[a-zA-Z!?/][^>]*+>""", re.S | re.I)
 # Elements that stay inside a line of text; every other tag ends the block.
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
+_UNCLOSED = set(_HIDDEN.split("|"))
 _FRAME_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
 _FRAME_NAMES = re.compile(
     r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead"""
@@ -73,24 +77,24 @@ def blocks(page: str) -> list[Block]:
     for match in _MARKUP.finditer(page):
         read(page[position:match.start()])
         position = match.end()
-        tag = (match[3] or "").lower()
+        tag = (match[4] or "").lower()
         if tag in _INLINE:
             if tag == "a":
-                in_link = not match[2]
+                in_link = not match[3]
                 linked.append(" ")
             continue
-        if not tag and not match[1]:
+        if not tag and not match[1] and not match[2]:
             continue  # comments and declarations do not part a text
         close()
-        if not tag or tag in _VOID:
+        if not tag or tag in _VOID or tag in _UNCLOSED:
             continue
-        if match[2]:
+        if match[3]:
             names = [name for name, _ in open_tags]
             if tag in names:
                 del open_tags[len(names) - 1 - names[::-1].index(tag):]
         else:
             inside = any(name in ("article", "main") for name, _ in open_tags)
-            frame = tag in _FRAME_TAGS or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and bool(_FRAME_NAMES.search(match[4] or ""))
+            frame = tag in _FRAME_TAGS or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and bool(_FRAME_NAMES.search(match[5] or ""))
             if tag == "p" and open_tags and open_tags[-1][0] == "p":
                 open_tags.pop()  # a paragraph ends where the next begins
             open_tags.append((tag, frame))
