@@ -3,10 +3,11 @@
 A softmax classifier, fitted on a bounded labelled sample, gives every document a
 posterior over domains. Document rates (how often a document is to be seen) then
 solve a least-squares problem: the expected tokens of each domain, summed over
-all documents with their rates, are to match the targets, rates stay nonnegative
-and no further from 1 than needed. Projected gradient steps solve it. Each step
-sums over all documents in Spark; only one number per domain reaches the driver,
-and a document's rate follows from its posterior and these numbers.
+all documents with their rates, are to match the targets, and rates stay
+nonnegative. Projected gradient steps from rate 1 solve it, scaled by the domains'
+shares of the tokens, so that a rare domain moves as fast as a common one. Each
+step sums over all documents in Spark; only one number per domain reaches the
+driver, and a document's rate follows from its posterior and these numbers.
 """
 
 from __future__ import annotations
@@ -26,8 +27,7 @@ from marquee.llm.scratch import stored
 from marquee.llm.words import distinct, plain, slices, utf8, word_hashes
 
 WIDTH = 1 << 15
-CLOSENESS = 0.02  # weight of staying near rate 1, against 1 for the targets
-MOMENTUM = 0.6
+TOLERANCE = 0.005  # of a domain's target share
 
 
 @dataclass
@@ -81,23 +81,15 @@ def train(docs: DataFrame, domain: str = "lang", sample_rows: int = 4_000) -> Do
     return DomainModel(domains, (minimise(gradient, start, 60, 0.3) if len(truth) and len(domains) > 1 else start).reshape(len(domains), -1))
 
 
-def rates(posteriors: np.ndarray, residuals: list[np.ndarray], step: float) -> np.ndarray:
-    """Replay the projected gradient steps, with momentum, for documents with these
-    posteriors. ``residuals`` holds the unmatched share of each domain before each step."""
+def rates(posteriors: np.ndarray, moves: list[np.ndarray]) -> np.ndarray:
+    """Replay the projected gradient steps for documents with these posteriors.
+    ``moves`` holds, per step, how far a document of each domain moves."""
     rate = np.ones(len(posteriors))
-    ahead = rate
-    for residual in residuals:
-        moved = np.maximum(0, ahead - step * (posteriors @ residual + CLOSENESS * (ahead - 1)))
-        rate, ahead = moved, moved + MOMENTUM * (moved - rate)
+    for move in moves:
+        rate = np.maximum(0, rate - posteriors @ move)
     return rate
 
 
-def _ahead(posteriors: np.ndarray, residuals: list[np.ndarray], step: float) -> np.ndarray:
-    """The point where the next gradient is taken."""
-    now = rates(posteriors, residuals, step)
-    return now + MOMENTUM * (now - rates(posteriors, residuals[:-1], step)) if residuals else now
-
-
 def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     """``doc_id``, ``tokens`` (words) and ``posterior`` over the model's domains, per row."""
 
@@ -111,23 +103,44 @@ def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
         judge, "doc_id long, tokens long, posterior array<double>")
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, step: float = 1.2, steps: int = 16) -> list[np.ndarray]:
-    """The residuals of ``steps`` projected gradient steps towards ``targets``, the
-    wanted share of all tokens per domain. Without any token there are no steps."""
-    total = members.agg(F.sum("tokens")).first()[0] or 0
-    residuals: list[np.ndarray] = []
-    for _ in range(steps if total else 0):
+def fit_rates(members: DataFrame, targets: np.ndarray, most_steps: int = 100) -> list[np.ndarray]:
+    """The moves of projected gradient steps towards ``targets``, the wanted share
+    of all tokens per domain. They end when every domain is within ``TOLERANCE`` of
+    its target, or no longer comes closer because the posteriors do not allow it.
+    Without any token there are no steps."""
+    size = len(targets)
+
+    def summed(moves: list[np.ndarray], overlaps: bool) -> np.ndarray:
+        """Expected tokens per domain at the rates after ``moves``; with ``overlaps``,
+        also how many tokens each pair of domains shares at rate 1."""
+
         def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(len(targets))
+            sums = np.zeros((size + 1 if overlaps else 1, size))
             for batch in batches:
-                posterior = batch.column(1).flatten().to_numpy().reshape(-1, len(targets))
-                sums += (batch.column(0).to_numpy() * _ahead(posterior, residuals, step)) @ posterior
-            yield pa.record_batch({"domain": pa.array(range(len(targets)), pa.int32()), "tokens": pa.array(sums)})
-
-        partial = members.select("tokens", "posterior").mapInArrow(expected, "domain int, tokens double")
-        sums = {row.domain: row.tokens for row in partial.groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()}
-        residuals = [*residuals, np.array([sums.get(k, 0.0) for k in range(len(targets))]) / total - targets]
-    return residuals
+                posterior = batch.column(1).flatten().to_numpy().reshape(-1, size)
+                tokens = batch.column(0).to_numpy()
+                sums[0] += (tokens * rates(posterior, moves)) @ posterior
+                if overlaps:
+                    sums[1:] += (posterior * tokens[:, None]).T @ posterior
+            yield pa.record_batch({"cell": pa.array(range(sums.size), pa.int32()), "tokens": pa.array(sums.ravel())})
+
+        partial = members.select("tokens", "posterior").mapInArrow(expected, "cell int, tokens double")
+        found = {row.cell: row.tokens for row in partial.groupBy("cell").agg(F.sum("tokens").alias("tokens")).collect()}
+        return np.array([found.get(k, 0.0) for k in range((size + 1 if overlaps else 1) * size)]).reshape(-1, size)
+
+    start = summed([], True)
+    total = start[0].sum()
+    if not total:
+        return []
+    scale = np.linalg.pinv(start[1:] / total, rcond=1e-9, hermitian=True)
+    residual, moves, left = start[0] / total - targets, [], np.inf
+    while len(moves) < most_steps and (np.abs(residual) > TOLERANCE * np.maximum(targets, 0.001)).any():
+        before, left = left, float(residual @ scale @ residual)
+        if left > 0.999 * before:
+            break
+        moves = [*moves, scale @ residual]
+        residual = summed(moves, False)[0] / total - targets
+    return moves
 
 
 def equal_shares(model: DomainModel) -> np.ndarray:
@@ -139,16 +152,16 @@ def copies(doc_id: int | None, rate: float) -> int:
     return int(rate + xxhash.xxh3_64_intdigest(str(doc_id)) / 2 ** 64)
 
 
-def mixing_rates(docs: DataFrame, model: DomainModel, targets: np.ndarray | None = None, step: float = 1.2) -> DataFrame:
+def mixing_rates(docs: DataFrame, model: DomainModel, targets: np.ndarray | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``tokens``, the likeliest ``domain``,
     its ``posterior``, ``rate`` and ``copies`` (how often to take the document)."""
     members = stored(memberships(docs, model), "memberships")
-    residuals = fit_rates(members, equal_shares(model) if targets is None else targets, step)
+    moves = fit_rates(members, equal_shares(model) if targets is None else targets)
 
     def rate_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             posterior = batch.column(2).flatten().to_numpy().reshape(-1, len(model.domains))
-            rate, best = rates(posterior, residuals, step), posterior.argmax(axis=1)
+            rate, best = rates(posterior, moves), posterior.argmax(axis=1)
             yield pa.record_batch({
                 "doc_id": batch.column(0), "tokens": batch.column(1), "domain": pa.array([model.domains[k] for k in best], pa.string()),
                 "posterior": pa.array(posterior.max(axis=1) if len(posterior) else []).cast(pa.float64()), "rate": pa.array(rate),
@@ -157,16 +170,16 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: np.ndarray | None
     return members.mapInArrow(rate_rows, "doc_id long, tokens long, domain string, posterior double, rate double, copies int")
 
 
-def mix(docs: DataFrame, model: DomainModel, targets: np.ndarray | None = None, step: float = 1.2) -> DataFrame:
+def mix(docs: DataFrame, model: DomainModel, targets: np.ndarray | None = None) -> DataFrame:
     """``docs`` with ``mix_rate`` and ``mix_copies``, without the rows to be taken 0 times."""
     members = stored(memberships(docs, model).select("tokens", "posterior"), "memberships")
-    residuals = fit_rates(members, equal_shares(model) if targets is None else targets, step)
+    moves = fit_rates(members, equal_shares(model) if targets is None else targets)
     text_at, id_at = docs.columns.index("text"), docs.columns.index("doc_id")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             posterior = np.array([model.posterior(w) for w in hashed(batch.column(text_at))])
-            rate = rates(posterior.reshape(-1, len(model.domains)), residuals, step)
+            rate = rates(posterior.reshape(-1, len(model.domains)), moves)
             times = np.array([copies(i, r) for i, r in zip(batch.column(id_at).to_pylist(), rate)], np.int32)
             chosen = batch.append_column("mix_rate", pa.array(rate)).append_column("mix_copies", pa.array(times))
             yield chosen.filter(pa.array(times > 0))
