@@ -48,16 +48,29 @@ def hashed(texts: pa.Array) -> list[np.ndarray]:
     return word_hashes([plain(text) for text in utf8(texts)])
 
 
+def equal_part(sizes: list[int], rows: int, least: int = 20) -> int:
+    """How many rows to take of each group, or all it has, to get ``rows`` together;
+    ``least`` or more, however many groups there are."""
+    left = rows
+    for done, size in enumerate(sorted(sizes)):
+        if size > (part := left // (len(sizes) - done)):
+            return max(part, least)
+        left -= size
+    return max([least, *sizes])
+
+
 def train(docs: DataFrame, domain: str = "lang", sample_rows: int = 4_000) -> DomainModel:
-    """Fit on at most ``sample_rows`` rows whose ``domain`` column is not null,
-    chosen by a hash of their ids."""
-    sample = (docs.select("doc_id", "text", F.col(domain).cast("string").alias("domain")).where("domain is not null")
-              .where(F.col("doc_id").isNotNull()).select(F.xxhash64("doc_id").alias("draw"), "text", "domain"))
-    total = sample.count()
+    """Fit on about ``sample_rows`` rows whose ``domain`` column is not null: all rows
+    of rare domains and equally many of the others, chosen by a hash of their ids.
+    Every domain of the table is known to the model, with its share of the rows."""
+    labelled = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.monotonically_increasing_id()).alias("place"), "text",
+                           F.col(domain).cast("string").alias("domain")).where("domain is not null")
+    sizes = {row.domain: row["count"] for row in labelled.groupBy("domain").count().collect()}
+    part = equal_part(list(sizes.values()), sample_rows)
     # Hashes are spread evenly: this share of their range holds close to the wanted number of rows.
-    share = min(1.0, sample_rows / max(total, 1))
-    limit = int(-(1 << 63) + share * ((1 << 64) - 1))
-    rows = sample.where(F.col("draw") <= min(limit, (1 << 63) - 1)).limit(sample_rows).select("text", "domain")
+    limits = [(name, min((1 << 63) - 1, int(-(1 << 63) + min(1.0, part / size) * ((1 << 64) - 1)))) for name, size in sizes.items()]
+    rows = (labelled.join(F.broadcast(docs.sparkSession.createDataFrame(limits, "domain string, upto long")), "domain")
+            .where(F.xxhash64("place") <= F.col("upto")).select("text", "domain"))
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -65,20 +78,25 @@ def train(docs: DataFrame, domain: str = "lang", sample_rows: int = 4_000) -> Do
             yield pa.record_batch({"index": pa.array(index, pa.list_(pa.int32())), "domain": batch.column(1)})
 
     table = rows.mapInArrow(featurise, "index array<int>, domain string").toArrow()
-    domains = sorted(set(table["domain"].to_pylist())) or ["unknown"]
+    domains = sorted(sizes) or ["unknown"]
     index = [np.array(i, np.int64) for i in table["index"].to_pylist()]
     truth = np.array([[name == d for d in domains] for name in table["domain"].to_pylist()], float).reshape(-1, len(domains))
     data = SparseRows([(np.append(i, WIDTH), np.append(np.full(len(i), 1 / np.sqrt(max(len(i), 1))), 1.0)) for i in index], WIDTH + 1)
 
+    # All domains weigh the same in the fit, however many rows they have; their shares are put into the biases after it.
+    weight = (truth / np.maximum(truth.sum(axis=0), 1)).sum(axis=1, keepdims=True) / len(domains)
+
     def gradient(x: np.ndarray) -> np.ndarray:
         weights = x.reshape(len(domains), -1)
         scores = np.column_stack([data.dot(w) for w in weights])
         chance = np.exp(scores - scores.max(axis=1, keepdims=True))
-        error = (chance / chance.sum(axis=1, keepdims=True) - truth) / len(truth)
+        error = (chance / chance.sum(axis=1, keepdims=True) - truth) * weight
         return np.concatenate([data.transposed_dot(error[:, k]) for k in range(len(domains))]) + 1e-6 * x
 
     start = np.zeros(len(domains) * (WIDTH + 1))
-    return DomainModel(domains, (minimise(gradient, start, 60, 0.3) if len(truth) and len(domains) > 1 else start).reshape(len(domains), -1))
+    weights = (minimise(gradient, start, 60, 0.3) if len(truth) and len(domains) > 1 else start).reshape(len(domains), -1)
+    weights[:, WIDTH] += np.log([sizes.get(name, 1) for name in domains])
+    return DomainModel(domains, weights)
 
 
 def rates(posteriors: np.ndarray, moves: list[np.ndarray]) -> np.ndarray:
