@@ -1,7 +1,8 @@
 """Document fingerprints by I-Match, in DataFrame functions alone.
 
 Only terms within a band of inverse document frequency count: neither the words
-of every text nor the typing errors of one. These terms are dealt by hash into
+of every text nor the typing errors of one. A group of copies counts about once, so
+that its terms are not taken for words of every text. The terms in the band are dealt by hash into
 random lexicon subsets. Of each subset a document's distinct terms are sorted
 and hashed; the fingerprint is the list of these hashes. A small edit changes a
 few of them, so the share of equal ones tells how alike two texts are.
@@ -25,13 +26,24 @@ def terms(text: Column) -> Column:
     return F.array_distinct(words)
 
 
+def copy_mark(text: Column) -> Column:
+    """The least hash among a text's runs of five words: the same for copies, mostly
+    the same for near copies, and different for other texts."""
+    words = F.split(F.lower(text), r"\s+")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+    return F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, 5))))
+
+
 def lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """``term`` hashes whose idf, ln(documents / documents with the term), lies in
-    the band. Every one is in at least documents / e^upper documents, so there
-    are at most e^upper times as many as an average document has terms,
-    however large the table is."""
-    counted = docs.select(F.explode(terms("text")).alias("word")).where("word <> ''").groupBy("word").count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
+    """``term`` hashes whose idf, ln(texts / texts with the term), lies in the band.
+    Texts with one ``copy_mark`` count once; they are counted by sketches with an
+    error of about 5 %, which moves an idf by 0.05. Every term is in at least
+    texts / e^upper texts, so there are at most e^upper times as many as an
+    average text has terms, however large the table is."""
+    marked = docs.select(terms("text").alias("words"), copy_mark(F.col("text")).alias("mark"))
+    counted = marked.select(F.explode("words").alias("word"), "mark").where("word <> ''").groupBy("word").agg(F.approx_count_distinct("mark", 0.05).alias("count"))
+    texts = docs.select(F.approx_count_distinct(copy_mark(F.col("text")), 0.01)).first()[0]
+    idf = F.log(F.lit(texts) / F.col("count"))
     return counted.where(idf.between(*idf_band)).select(F.xxhash64("word").alias("term")).distinct()
 
 
@@ -49,14 +61,18 @@ def slot(term: Column | str) -> Column:
 
 
 def lexicon_terms(text: Column, known: Column) -> Column:
-    """The sorted hashes of a text's distinct terms that the lexicon holds."""
+    """The sorted hashes of a text's distinct terms that the lexicon holds; of all
+    its terms if the lexicon holds fewer than one in eight."""
     hashes = F.transform(F.filter(terms(text), lambda word: word != ""), lambda word: F.xxhash64(word))
-    return F.sort_array(F.filter(hashes, lambda term: F.array_contains(F.get(known, slot(term).cast("int")), term)))
+    # The one-element array names the hashes, so that they are computed once.
+    chosen = F.transform(F.array(hashes), lambda own: F.struct(own.alias("own"), F.filter(
+        own, lambda term: F.array_contains(F.get(known, slot(term).cast("int")), term)).alias("held")))
+    return F.transform(chosen, lambda of: F.sort_array(F.when(F.size(of["held"]) * 8 >= F.size(of["own"]), of["held"]).otherwise(of["own"])))[0]
 
 
 def subset_hashes(ordered: Column, otherwise: Column) -> Column:
     """One hash per lexicon subset over the sorted terms in it ('' where the
-    document has none). A text without any lexicon term gets ``otherwise``."""
+    document has none). A text without any term gets ``otherwise``."""
     # Dealt in two steps, by three bits and by two more, so that each term is looked at 12 times and not 32.
     eighths = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.filter(ordered, lambda term: term.bitwiseAND(F.lit(7)) == i))
     subsets = F.flatten(F.transform(eighths, lambda some: F.transform(
