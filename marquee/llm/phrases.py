@@ -1,9 +1,10 @@
-"""Exact phrases in a corpus, through a positional inverted index.
+"""Exact phrases and near matches in a corpus, through a positional inverted index.
 
 The index is partitioned by documents. Each stored segment holds the postings of
 a few megabytes of text: for every term the ascending positions at which it
 stands. A phrase is found by intersecting the lists of its terms, each shifted by
-the term's offset in the phrase, from the rarest term on. Documents never leave
+the term's offset in the phrase, from the rarest term on. A near match is a short
+stretch of a document that holds most of the terms, in any order. Documents never leave
 their segment, so no term, however common, gathers in one task.
 """
 
@@ -23,6 +24,7 @@ from marquee.llm.words import plain, utf8, word_hashes
 SEGMENT_BYTES = 4 << 20
 FILTER_BITS = 24
 BLOCK_WORDS = 1 << 20
+FOUND = "segment string, slot int, item string, exact boolean, start long, end long"
 
 
 def build_index(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
@@ -80,11 +82,38 @@ def find_phrase(lists: list[np.ndarray]) -> np.ndarray:
     return starts
 
 
-def search(index: DataFrame, items: list[tuple[str, np.ndarray]], window: int) -> DataFrame:
+def find_near(lists: list[np.ndarray], least: int, reach: int, first: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches (end exclusive) of at most ``reach`` words, within one document, that
+    hold at least ``least`` of the terms with these position lists. Documents start
+    at the positions ``first``."""
+    lists = sorted(lists, key=len)
+    # Such a stretch holds one of the rarest terms, as too few others are left.
+    anchors = np.unique(np.concatenate(lists[:len(lists) - least + 1]))
+    lists = [places for places in lists if len(places)]
+
+    def counted(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return sum((np.searchsorted(places, low) < np.searchsorted(places, high) for places in lists), np.zeros(len(low), np.int64))
+
+    anchors = anchors[counted(anchors - reach + 1, anchors + reach) >= least]
+    starts = np.unique(anchors[:, None] - np.arange(reach))
+    starts = starts[starts >= 0]
+    ends = np.minimum(starts + reach, np.append(first, np.iinfo(np.int64).max)[np.searchsorted(first, starts, "right")])
+    enough = counted(starts, ends) >= least
+    found = []
+    for start, end in zip(starts[enough].tolist(), ends[enough].tolist()):
+        inside = np.concatenate([places[np.searchsorted(places, start):np.searchsorted(places, end)] for places in lists])
+        found.append((int(inside.min()), int(inside.max()) + 1))
+    return found
+
+
+def search(index: DataFrame, items: list[tuple[str, np.ndarray]], window: int, extra: int | None = None) -> DataFrame:
     """Where windows of the ``items`` (name, term hashes) occur: ``segment``, ``slot``
-    (the document's place in it), ``ranges`` (disjoint hit words, end exclusive)
-    and ``items``. Only documents with a hit have a row."""
+    (the document's place in it), ``item``, ``exact``, and the words from ``start`` to
+    ``end`` (exclusive), overlapping windows as one. With ``extra``, also near matches:
+    stretches up to ``extra`` words longer than a window that hold all but a fifth
+    of its terms, where no exact match of the item overlaps."""
     vocabulary = np.unique(np.concatenate([terms for _, terms in items]))
+    nowhere = np.empty(0, np.int64)
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,24 +123,33 @@ def search(index: DataFrame, items: list[tuple[str, np.ndarray]], window: int) -
                 first, positions = first.values.to_numpy(), positions.values.to_numpy().astype(np.int64)
                 at = dict(zip(terms.view(np.uint64).tolist(), range(len(terms))))
                 lists = {term: positions[ends[k - 1] if k else 0:ends[k]] for term in vocabulary.tolist() if (k := at.get(term)) is not None}
-                spans: dict[int, list] = {}
+                found: list[tuple[int, str, bool, int, int]] = []
                 for name, item in items:
-                    known = [lists.get(term) for term in item.tolist()]
+                    own = item.tolist()
+                    known = [lists.get(term) for term in own]
                     length, missing = min(window, len(known)), -1
+                    exact: list[tuple[int, int]] = []
+                    near: list[tuple[int, int]] = []
                     for end, postings in enumerate(known):
                         if postings is None:
                             missing = end
                         elif end - missing >= length:
-                            for start in find_phrase(known[end - length + 1:end + 1]).tolist():
-                                slot = int(np.searchsorted(first, start, "right")) - 1
-                                spans.setdefault(slot, []).append((start - int(first[slot]), length, name))
+                            exact += [(start, start + length) for start in find_phrase(known[end - length + 1:end + 1]).tolist()]
+                        if extra is not None and end + 1 >= length:
+                            some = set(own[end - length + 1:end + 1])
+                            near += find_near([lists.get(term, nowhere) for term in some], len(some) - len(some) // 5, length + extra, first)
+                    whole = merged(exact)
+                    apart = [(a, b) for a, b in merged(near) if not any(a < end and start < b for start, end in whole)]
+                    for is_exact, ranges in ((True, whole), (False, apart)):
+                        for start, end in ranges:
+                            slot = int(np.searchsorted(first, start, "right")) - 1
+                            found.append((slot, name, is_exact, start - int(first[slot]), end - int(first[slot])))
+                slots, names, exacts, starts, stops = zip(*found) if found else ((),) * 5
                 yield pa.record_batch({
-                    "segment": pa.array([segment.as_py()] * len(spans), pa.string()), "slot": pa.array(list(spans), pa.int32()),
-                    "ranges": pa.array([merged([(s, s + n) for s, n, _ in found]) for found in spans.values()], pa.list_(pa.list_(pa.int64()))),
-                    "items": pa.array([sorted({name for _, _, name in found}) for found in spans.values()], pa.list_(pa.string()))})
+                    "segment": pa.array([segment.as_py()] * len(found), pa.string()), "slot": pa.array(slots, pa.int32()), "item": pa.array(names, pa.string()),
+                    "exact": pa.array(exacts, pa.bool_()), "start": pa.array(starts, pa.int64()), "end": pa.array(stops, pa.int64())})
 
-    return index.select("segment", "first", "terms", "ends", "positions").mapInArrow(
-        hits, "segment string, slot int, ranges array<array<long>>, items array<string>")
+    return index.select("segment", "first", "terms", "ends", "positions").mapInArrow(hits, FOUND)
 
 
 def merged(ranges: list[tuple[int, int]]) -> list[list[int]]:
@@ -148,6 +186,31 @@ def covered(ranges: Column) -> Column:
         (done.words + F.greatest(r[1] - F.greatest(r[0], done.end), F.lit(0))).alias("words"), F.greatest(r[1], done.end).alias("end"))).words
 
 
+def indexed_and_found(docs: DataFrame, items: DataFrame, window: int, extra: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The index of ``docs``, and all that ``search`` finds of the ``items`` in it."""
+    vocabulary = np.zeros(1 << FILTER_BITS, bool)
+    for block in query_blocks(items):
+        for _, terms in block:
+            vocabulary[(terms >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
+    index = build_index(docs, vocabulary)
+    found = docs.sparkSession.createDataFrame([], FOUND)
+    for block in query_blocks(items):
+        found = found.unionByName(search(index, block, window, extra))
+    return index, found
+
+
+def documents_of(index: DataFrame) -> DataFrame:
+    return index.select("segment", F.posexplode(F.arrays_zip("doc_id", "text_hash", "n_words")).alias("slot", "doc"))
+
+
+def matches(docs: DataFrame, items: DataFrame, window: int = 13, extra: int = 3) -> DataFrame:
+    """Every exact and near match of the ``items``, as ``search`` defines them:
+    ``doc_id``, ``text_hash``, ``item_id`` (as a string), ``exact``, ``start``, ``end``."""
+    index, found = indexed_and_found(docs, items, window, extra)
+    return found.join(documents_of(index), ["segment", "slot"]).select(
+        "doc.doc_id", "doc.text_hash", F.col("item").alias("item_id"), "exact", "start", "end")
+
+
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
     """What each document shares with benchmark ``items`` (``item_id``, ``text``).
 
@@ -157,19 +220,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, one_i
     ``items_sha256`` (of the ids sorted as strings, comma-joined),
     ``contaminated`` (at least one word in ``one_in`` is hit) and
     ``text_hash``. Null and empty texts and items have no words."""
-    vocabulary = np.zeros(1 << FILTER_BITS, bool)
-    for block in query_blocks(items):
-        for _, terms in block:
-            vocabulary[(terms >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
-    index = build_index(docs, vocabulary)
-    found = docs.sparkSession.createDataFrame([], "segment string, slot int, ranges array<array<long>>, items array<string>")
-    for block in query_blocks(items):
-        found = found.unionByName(search(index, block, window))
-    per_doc = found.groupBy("segment", "slot").agg(covered(F.flatten(F.collect_list("ranges"))).alias("n_hit"),
-                                                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    facts = index.select("segment", F.posexplode(F.arrays_zip("doc_id", "text_hash", "n_words")).alias("slot", "doc"))
+    index, found = indexed_and_found(docs, items, window)
+    per_doc = found.where("exact").groupBy("segment", "slot").agg(covered(F.collect_list(F.array("start", "end"))).alias("n_hit"),
+                                                                  F.array_sort(F.collect_set("item")).alias("items"))
     n_hit, names = F.coalesce("n_hit", F.lit(0)).cast("long"), F.coalesce("items", F.array().cast("array<string>"))
-    return facts.join(per_doc, ["segment", "slot"], "left").select(
+    return documents_of(index).join(per_doc, ["segment", "slot"], "left").select(
         "doc.doc_id", "doc.n_words", n_hit.alias("n_hit"), F.size(names).cast("long").alias("n_items"),
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         ((n_hit > 0) & (n_hit * one_in >= F.col("doc.n_words"))).alias("contaminated"), "doc.text_hash")
