@@ -30,8 +30,9 @@ def copy_mark(text: Column) -> Column:
     """The least hash among a text's runs of five words: the same for copies, mostly
     the same for near copies, and different for other texts."""
     words = F.split(F.lower(text), r"\s+")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
-    return F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, 5))))
+    # The one-element array names the words, so that the text is split once and not for every run.
+    return F.transform(F.array(words), lambda own: F.array_min(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(own) - 4, F.lit(1))), lambda start: F.xxhash64(F.slice(own, start, 5)))))[0]
 
 
 def lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
