@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import html, imatch, mixing, ngram_join, passages, phrases, quality, secrets, tokens, toxicity
+from marquee.llm import alignment, html, imatch, mixing, ngram_join, passages, phrases, private, quality, secrets, tokens, toxicity
 from marquee.sources.tables import table_path
 
 
@@ -69,3 +71,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word runs agree to 80 percent or more."""
     return ngram_join.near_duplicates(_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, by form and by context."""
+    return private.personal_data(_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align(_table(spark, data_dir, "documents"), *paths)[0]

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,17 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that the texts of a part take about ``size`` bytes,
+    or more only where a single text does."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(lengths) // size
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else []
+        for start, end in zip(starts, np.append(starts[1:], len(part))):
+            yield batch.slice(start, end - start)
+
+
 # A word's hash is the sum of its bytes' numbers, each times a power that tells its place. White space counts nothing.
 _SPACES = b"\t\n\v\f\r "
 _BYTE = np.array([0 if b in _SPACES else xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
