@@ -88,6 +88,7 @@ class SentencePieces:
         self.pieces = [bytes([int(name[3:5], 16)]) if self.library.is_byte(k) else name.replace("▁", " ").encode() for k, name in enumerate(names)]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError(f"{path} has pieces of several words")
+        self.space = self.library.piece_to_id("▁")
         self.words: dict[str, list[int] | None] = {}
 
     def encode(self, text: str) -> np.ndarray | None:
@@ -95,6 +96,7 @@ class SentencePieces:
         words = WORD_WITH_SPACE.findall(" " + text)
         if len(self.words) > self.limit:
             self.words.clear()
+        self.words[" "] = [self.space]  # a last space, which the library does not add to an empty text
         new = list(set(words).difference(self.words))
         for word, ids in zip(new, self.library.encode([word[1:] for word in new], num_threads=1)):
             self.words[word] = ids if b"".join(map(self.pieces.__getitem__, ids)) == word.encode() else None

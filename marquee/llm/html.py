@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,10 +33,53 @@ _MARKUP = re.compile(
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _UNCLOSED = set(_HIDDEN.split("|"))
-_FRAME_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
-_FRAME_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead"""
-    r"""|comments?|replies|disqus|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|social|share|related|widget|search|login|copyright|complementary|contentinfo)(?![a-z])""", re.I)
+_FRAME_TAGS = {"nav", "footer", "aside", "menu", "dialog"}
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words that name a part of a page's frame in any class or id, unless it starts like "has-sidebar".
+_FRAME_WORD = re.compile(r"advert\w*|sponsor\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|comments?|replies|disqus|cookies?|consent|popup|modal"
+                         r"|newsletter|subscribe|login|copyright|complementary|contentinfo")
+_STATE = {"has", "with", "without", "no", "is"}
+# Words that do so only alone or beside words of layout: "share-buttons", but not "share-price".
+_WEAK_WORDS = set("ad ads banner promo promos promotion header notice alert social share related widget search".split())
+_LAYOUT_WORDS = set("""area articles bar block blog body bottom box button buttons column container content fixed form global group icon icons inner item items left
+link links list main media message module outer panel post posts primary right row secondary section site slot sticky text toggle tools top unit wrap wrapper zone""".split())
+_READERS = re.compile(r"comments?|replies|disqus|related")
+# Elements that end where the next of their kind begins, unless a list or table was opened in between.
+_ENDED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+
+
+def frame_words(attributes: str) -> list[str]:
+    """The words in an element's class, id and role that say it belongs to the page's frame."""
+    found = []
+    for match in _NAMES.finditer(attributes):
+        for name in (match[1] or match[2] or match[3] or "").split():
+            parts = [part.lower() for part in _NAME_PARTS.findall(name)]
+            if not parts or parts[0] in _STATE:
+                continue
+            weak = all(part in _WEAK_WORDS or part in _LAYOUT_WORDS for part in parts)
+            found += [part for part in parts if _FRAME_WORD.fullmatch(part) or weak and part in _WEAK_WORDS]
+    return found
+
+
+class Place(NamedTuple):
+    """An open element: whether it is or lies in an article, in the frame for good, or
+    in a part that an article inside it takes out of the frame again; and the form it is in."""
+
+    tag: str = ""
+    article: bool = False
+    frame: bool = False
+    loose: bool = False
+    form: int = 0
+
+    def inner(self, tag: str, attributes: str, forms: int) -> "Place":
+        words = frame_words(attributes) if tag not in ("html", "body") else []
+        if tag in ("article", "main"):
+            readers = tag == "article" and any(part in ("comment", "reply") for part in words)
+            return Place(tag, True, readers or self.frame and tag != "main", False, 0)
+        readers = any(_READERS.fullmatch(part) for part in words)
+        loose = self.loose or bool(words) or tag == "header" and not self.article
+        return Place(tag, self.article, self.frame or readers or tag in _FRAME_TAGS, loose, forms if tag == "form" else self.form)
 
 
 class Block(NamedTuple):
@@ -53,9 +97,11 @@ def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded.
     Unclosed and stray tags are tolerated."""
     found: list[Block] = []
+    forms: list[int] = []
     texts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, bool]] = []
+    places = [Place()]
+    open_tags = Counter()
     in_link = False
 
     def close() -> None:
@@ -63,8 +109,9 @@ def blocks(page: str) -> list[Block]:
         if text:
             words = text.count(" ") + 1
             in_links = len(html.unescape("".join(linked)).split())
-            article = any(tag in ("article", "main") for tag, _ in open_tags)
-            found.append(Block(text, words, min(1.0, in_links / words), int(any(frame for _, frame in open_tags)), int(article)))
+            place = places[-1]
+            found.append(Block(text, words, min(1.0, in_links / words), int(place.frame or place.loose), int(place.article)))
+            forms.append(place.form)
         texts.clear()
         linked.clear()
 
@@ -73,7 +120,12 @@ def blocks(page: str) -> list[Block]:
         if in_link:
             linked.append(text)
 
-    position = 0
+    def leave() -> str:
+        tag = places.pop().tag
+        open_tags[tag] -= 1
+        return tag
+
+    position = n_forms = 0
     for match in _MARKUP.finditer(page):
         read(page[position:match.start()])
         position = match.end()
@@ -89,18 +141,22 @@ def blocks(page: str) -> list[Block]:
         if not tag or tag in _VOID or tag in _UNCLOSED:
             continue
         if match[3]:
-            names = [name for name, _ in open_tags]
-            if tag in names:
-                del open_tags[len(names) - 1 - names[::-1].index(tag):]
+            while open_tags[tag] and leave() != tag:
+                pass  # elements left open inside this one end with it
         else:
-            inside = any(name in ("article", "main") for name, _ in open_tags)
-            frame = tag in _FRAME_TAGS or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and bool(_FRAME_NAMES.search(match[5] or ""))
-            if tag == "p" and open_tags and open_tags[-1][0] == "p":
-                open_tags.pop()  # a paragraph ends where the next begins
-            open_tags.append((tag, frame))
+            while places[-1].tag in _ENDED_BY_NEXT.get(tag, ()):
+                leave()
+            n_forms += tag == "form"
+            places.append(places[-1].inner(tag, match[5] or "", n_forms))
+            open_tags[tag] += 1
     read(page[position:])
     close()
-    return found
+    # A form belongs to the frame, but one around most of the page is only its wrapper.
+    in_form = Counter()
+    for block, form in zip(found, forms):
+        in_form[form] += block.words
+    small = {form for form, words in in_form.items() if form and 2 * words <= sum(in_form.values())}
+    return [block._replace(frame=1) if form in small else block for block, form in zip(found, forms)]
 
 
 def features(page: list[Block]) -> np.ndarray:

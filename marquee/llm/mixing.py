@@ -189,7 +189,9 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: np.ndarray | None
 
 
 def mix(docs: DataFrame, model: DomainModel, targets: np.ndarray | None = None) -> DataFrame:
-    """``docs`` with ``mix_rate`` and ``mix_copies``, without the rows to be taken 0 times."""
+    """``docs`` with ``mix_rate`` and ``mix_copies``, without the rows to be taken 0 times.
+    Columns that have these names already are replaced. A null text is an empty one."""
+    docs = docs.drop("mix_rate", "mix_copies")
     members = stored(memberships(docs, model).select("tokens", "posterior"), "memberships")
     moves = fit_rates(members, equal_shares(model) if targets is None else targets)
     text_at, id_at = docs.columns.index("text"), docs.columns.index("doc_id")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import components
 from marquee.llm.scratch import stored
-from marquee.llm.words import distinct, hash_bitmap, in_bitmap, run_hashes, slices, utf8, word_hashes
+from marquee.llm.words import distinct, hash_bitmap, in_bitmap, portions, run_hashes, utf8, word_hashes
 
 FREQUENT = 1024  # an n-gram is frequent if about one document in so many has it
 PROBE_FROM = 16  # a posting list longer than this is probed rather than merged
@@ -58,11 +58,20 @@ def frequent_ngrams(docs: DataFrame) -> np.ndarray:
     average document's n-grams, whatever the size of the table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 * FREQUENT):
-            sets = ngram_sets(utf8(batch.column(0)))
+        sets: list[np.ndarray] = []
+
+        def frequent_here() -> pa.RecordBatch:
             ngram, times = np.unique(np.concatenate(sets), return_counts=True)
             often = times >= max(3, len(sets) // FREQUENT)
-            yield pa.record_batch({"ngram": pa.array(ngram[often].view(np.int64)), "times": pa.array(times[often].astype(np.int64))})
+            return pa.record_batch({"ngram": pa.array(ngram[often].view(np.int64)), "times": pa.array(times[often].astype(np.int64))})
+
+        for batch in portions(batches, 0):
+            sets += ngram_sets(utf8(batch.column(0)))
+            if len(sets) >= 4 * FREQUENT:
+                yield frequent_here()
+                sets.clear()
+        if sets:
+            yield frequent_here()
 
     least = max(3, docs.count() // (2 * FREQUENT))
     found = docs.select("text").mapInArrow(count, "ngram long, times long").groupBy("ngram").agg(F.sum("times").alias("times"))
@@ -76,7 +85,7 @@ def document_sets(docs: DataFrame, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = np.frombuffer(frequent.value, np.uint64)
-        for batch in slices(batches):
+        for batch in portions(batches, 2):
             sets = ngram_sets(utf8(batch.column(2)))
             fronts = []
             for ngrams in sets:
@@ -198,7 +207,7 @@ def ngrams_of(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(wanted.value, np.uint64)
-        for batch in slices(batches):
+        for batch in portions(batches, 0):
             sets = {set_name(s): s for s in ngram_sets(utf8(batch.column(0))) if len(s)}
             names = np.array(list(sets), np.int64)
             names = names[in_bitmap(bitmap, names.view(np.uint64))].tolist()
@@ -256,10 +265,10 @@ def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs``, all columns unchanged, with one row of each group of near
     duplicates: that of the smallest id. Texts without words all stay."""
     found = near_duplicates(docs, percent)
-    first = found.where("part is not null").groupBy("part").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
-    kept = first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"), F.lit(True).alias("kept"))
-    hashed = docs.withColumn("kept_text", F.xxhash64("text"))
-    with_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    chosen = (hashed.where(with_words).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("kept_text") == F.col("kept_hash")), "left_semi")
-              .dropDuplicates(["doc_id", "kept_text"]))
-    return chosen.union(hashed.where(~with_words)).drop("kept_text")
+    first = found.where("part is not null").groupBy("part").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
+    # The rows travel as one column, so that no name of theirs can clash.
+    whole = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"))
+    keyed = whole.select("doc", F.col("doc.doc_id").alias("id"), F.xxhash64("doc.text").alias("hash"))
+    with_words = F.coalesce(F.col("doc.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    chosen = keyed.where(with_words).join(first, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left_semi").dropDuplicates(["id", "hash"])
+    return chosen.select("doc.*").union(whole.where(~with_words).select("doc.*"))

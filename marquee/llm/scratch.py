@@ -18,6 +18,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand at most ``rows`` texts at a time to Python in this session's jobs: documents
+    are much longer than the rows that Spark's default of 10,000 is made for."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(setting))
+    if not 0 < current <= rows:
+        spark.conf.set(setting, rows)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new Parquet table in the shared folder and read it
     back: later steps neither repeat the work nor depend on the executors that
