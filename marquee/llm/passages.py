@@ -84,13 +84,13 @@ def later_copies(texts: DataFrame) -> DataFrame:
     return stored(rows.join(first, "hash").select("key", "doc_id", (F.col("doc_id") > F.col("first")).alias("copy")), "copies")
 
 
-def only_in(rows: DataFrame, bitmap: Broadcast, column: int, inside: bool = True) -> DataFrame:
-    """The rows whose hash in a column passes the bitmap, or those whose does not."""
+def only_in(rows: DataFrame, bitmap: Broadcast, column: int) -> DataFrame:
+    """The rows whose hash in a column passes the bitmap."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.frombuffer(bitmap.value, np.uint64)
         for batch in batches:
-            yield batch.filter(pa.array(in_bitmap(cells, batch.column(column).to_numpy().view(np.uint64)) == inside))
+            yield batch.filter(pa.array(in_bitmap(cells, batch.column(column).to_numpy().view(np.uint64))))
 
     return rows.mapInArrow(choose, rows.schema)
 
@@ -212,6 +212,10 @@ def without_repeats(docs: DataFrame, in_automaton: int = IN_AUTOMATON) -> DataFr
     marks = stored(elsewhere.join(copied, "doc_id", "full"), "marks")
     marked = context.broadcast(hash_bitmap(marks.select(F.xxhash64("doc_id").alias("hash")), "hash"))
 
+    def without_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.frombuffer(marked.value, np.uint64)
+        return (batch.filter(pa.array(~in_bitmap(cells, batch.column(5).to_numpy().view(np.uint64)))) for batch in batches)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = automaton_of(passages.value)
         for batch in portions(batches, 2):
@@ -229,10 +233,11 @@ def without_repeats(docs: DataFrame, in_automaton: int = IN_AUTOMATON) -> DataFr
                                    "n_removed": pa.array([n - len(k) for n, k in zip(n_words, kept)], pa.int64()),
                                    "text": pa.array([b" ".join(k).decode() for k in kept], pa.string())})
 
-    # Only texts that others repeat are moved to their marks.
+    # Only texts that repeat others are moved to their marks.
+    schema = "doc_id long, n_words long, n_removed long, text string"
     hashed = texts.withColumn("hash", F.xxhash64("doc_id"))
     none = F.lit(None).cast("array<long>")
-    alone = only_in(hashed, marked, 3, inside=False).select("key", "doc_id", "text", none.alias("windows"), none.alias("copies"))
+    alone = hashed.select("key", "doc_id", "text", none.alias("windows"), none.alias("copies"), "hash").mapInArrow(lambda batches: cut(without_marks(batches)), schema)
     together = only_in(hashed, marked, 3).join(marks, "doc_id", "left").select("key", "doc_id", "text", "windows", "copies")
-    result = alone.union(together).mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    result = alone.union(together.mapInArrow(cut, schema))
     return result.withColumn("doc_id", F.when(F.col("doc_id") != smallest, F.col("doc_id")))

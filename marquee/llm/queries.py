@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import alignment, html, imatch, mixing, ngram_join, passages, phrases, private, quality, secrets, tokens, toxicity
+from marquee.llm.scratch import small_batches
 from marquee.sources.tables import table_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

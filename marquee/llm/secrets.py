@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.scratch import stored
 from marquee.llm.words import slices
 
 ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -164,7 +165,8 @@ def train(samples: DataFrame) -> CharacterModels:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"pair": pa.array(seen), "n": pa.array(counts[seen])})
 
-    pairs = samples.select("value", "random").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    samples = stored(samples.select("value", "random"), "samples")
+    pairs = samples.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     models = CharacterModels({(bool(row.pair >> 14), row.pair & 0x3FFF): row.n for row in pairs.collect()})
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +175,7 @@ def train(samples: DataFrame) -> CharacterModels:
                     if value and value.isascii() and held_out(value)]
             yield pa.record_batch({"random": pa.array([row[0] for row in rows], pa.bool_()), "percent": pa.array([row[1] for row in rows], pa.int64())})
 
-    scores = samples.select("value", "random").mapInArrow(judge, "random boolean, percent long").groupBy("random", "percent").count().collect()
+    scores = samples.mapInArrow(judge, "random boolean, percent long").groupBy("random", "percent").count().collect()
     models.least_ratio = least_ratio([(row.percent / 100, row["count"]) for row in scores if not row.random],
                                      [(row.percent / 100, row["count"]) for row in scores if row.random])
     return models
@@ -197,10 +199,13 @@ def least_ratio(ordinary: list[tuple[float, int]], keys: list[tuple[float, int]]
 def all_spans(text: str, base: list[Span], models: CharacterModels) -> list[Span]:
     """The pattern spans and, outside them, the long strings that look random.
     Numbers are no keys."""
-    added = [(*m.span(), "random") for m in CANDIDATE.finditer(text)
-             if not m[0].isdigit()
-             and not any(start < m.end() and m.start() < end for start, end, _ in base)
-             and models.score(m[0]) >= models.least_ratio]
+    added, ahead, reach = [], 0, 0
+    for match in CANDIDATE.finditer(text):
+        while ahead < len(base) and base[ahead][0] < match.end():
+            reach = max(reach, base[ahead][1])
+            ahead += 1
+        if reach <= match.start() and not match[0].isdigit() and models.score(match[0]) >= models.least_ratio:
+            added.append((*match.span(), "random"))
     return in_order(base + added)
 
 

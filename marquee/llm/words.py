@@ -52,14 +52,14 @@ def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 20
 _SPACES = b"\t\n\v\f\r "
 _BYTE = np.array([0 if b in _SPACES else xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
 _POWER = np.uint64(0x9E3779B97F4A7C15)
-_AT_ONCE = 1 << 20
+_AT_ONCE = 1 << 18
 
 
 def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
     """64-bit hashes of the words of each text, its parts between ASCII white space."""
     whole = b" ".join(texts) + b" "
     starts, sums, done = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
-    while done < len(whole):  # about a megabyte at a time, up to a space
+    while done < len(whole):  # so many bytes at a time, up to a space
         end = whole.find(b" ", min(done + _AT_ONCE, len(whole) - 1)) + 1
         values = _BYTE[np.frombuffer(whole, np.uint8, end - done, done)]
         in_word = values != 0
