@@ -100,11 +100,12 @@ def latest_puts(mutations: DataFrame) -> DataFrame:
 
 
 def upsert_cells(cells: DataFrame, mutations: DataFrame) -> DataFrame:
-    """Apply put mutations: the winning put per cell sets or creates it, other
+    """Apply put mutations: the winning put per cell sets or creates it (also to NULL), other
     cells are unchanged, deletes are ignored. Idempotent."""
-    puts = latest_puts(mutations).withColumnRenamed("value", "_put")
+    puts = latest_puts(mutations).select(*CELL_KEY, F.struct("value").alias("_put"))
     merged = cells.join(puts, CELL_KEY, "full_outer")
-    return merged.select(*CELL_KEY, F.coalesce(F.col("_put"), F.col("value")).alias("value"))
+    value = F.when(F.col("_put").isNotNull(), F.col("_put.value")).otherwise(F.col("value"))
+    return merged.select(*CELL_KEY, value.alias("value"))
 
 
 def delete_cells(cells: DataFrame, mutations: DataFrame) -> DataFrame:
@@ -154,3 +155,23 @@ def authors_per_conference(author_rows: DataFrame) -> DataFrame:
         .groupBy("conference")
         .agg(F.count(F.lit(1)).alias("n_authors"))
     )
+
+
+def cell_history(versioned_cells: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Every value a cell ever had: ``rowkey, family, qualifier, valid_from, valid_to, value``.
+
+    A stored version acts at its ``ts``, a mutation at its ``seq``. Of the actions at one
+    time a delete beats a put, a put a stored version, and among puts the greatest value
+    wins, NULL being least. ``valid_to`` is the time of the next action, NULL if none."""
+    stored = versioned_cells.select(*CELL_KEY, F.col("ts").alias("time"), F.lit(0).alias("force"), "value")
+    changed = mutations.select(*CELL_KEY, F.col("seq").alias("time"), F.when(F.col("op") == "delete", 2).otherwise(1).alias("force"), "value")
+    acting = stored.union(changed).groupBy(*CELL_KEY, "time").agg(F.max(F.struct("force", "value")).alias("act"))
+    until = F.lead("time").over(Window.partitionBy(*CELL_KEY).orderBy("time"))
+    return acting.withColumn("valid_to", until).where("act.force < 2").select(
+        *CELL_KEY, F.col("time").alias("valid_from"), "valid_to", F.col("act.value").alias("value"))
+
+
+def cells_as_of(history: DataFrame, time: int) -> DataFrame:
+    """The table as it stood at ``time``: ``rowkey, family, qualifier, value``."""
+    holds = (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time))
+    return history.where(holds).select(*CELL_KEY, "value")

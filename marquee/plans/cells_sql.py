@@ -36,9 +36,9 @@ FROM ({CURRENT_AUTHOR_CELLS_SQL})
 
 UPSERTED_CELLS_SQL = f"""
 WITH puts AS (
-  SELECT rowkey, family, qualifier, arg_max(value, (seq, value)) AS value
+  SELECT rowkey, family, qualifier, arg_max([value], (seq, value IS NOT NULL, value)) AS winner
   FROM cell_mutations WHERE op = 'put' GROUP BY ALL)
-SELECT rowkey, family, qualifier, coalesce(p.value, c.value) AS value
+SELECT rowkey, family, qualifier, CASE WHEN p.winner IS NULL THEN c.value ELSE p.winner[1] END AS value
 FROM ({CURRENT_AUTHOR_CELLS_SQL}) c FULL OUTER JOIN puts p USING (rowkey, family, qualifier)
 """
 

@@ -73,9 +73,9 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One movie per mid from its latest valid line; replaces stored movies."""
+    """One movie per mid from its latest valid line, stored as table current_catalog."""
     ds = DataFolder(spark, data_dir)
-    return ds.store.overwrite(ds.catalog(), "movies")
+    return ds.store.overwrite(ds.catalog(), "current_catalog")
 
 
 def reload_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
