@@ -11,6 +11,7 @@ from marquee.operators import cells as cell_ops
 from marquee.plans.data_folder import DataFolder
 from marquee.schemas import CELL_KEY, MOVIE_CELL_FAMILIES
 from marquee.sinks.cells import CellTable
+from marquee.sinks.layout import write_sorted_version
 from marquee.sources import documents as docs
 
 
@@ -99,3 +100,11 @@ def cell_qualifier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def authors_per_conference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors per conference value of the decoded author rows."""
     return cell_ops.authors_per_conference(cells_to_rows(spark, data_dir))
+
+
+def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of every author cell with the time it held, stored as a new version of
+    author_cell_history; ``marquee.operators.cells.cells_as_of`` reads it as of any moment."""
+    ds = DataFolder(spark, data_dir)
+    history = cell_ops.cell_history(ds.table("author_cells"), ds.table("cell_mutations"))
+    return write_sorted_version(ds.store, history, "author_cell_history", [*CELL_KEY, "valid_from"])

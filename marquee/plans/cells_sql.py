@@ -87,3 +87,14 @@ SELECT CAST(mid AS VARCHAR) AS rowkey, family, qualifier, value FROM (
   UNION ALL SELECT mid, 'extra', 'descri', descri FROM ({CURRENT_CATALOG_SQL})
 ) WHERE value IS NOT NULL
 """
+
+CELL_HISTORY_SQL = """
+WITH actions AS (
+  SELECT rowkey, family, qualifier, ts AS t, 0 AS force, value FROM author_cells UNION ALL
+  SELECT rowkey, family, qualifier, seq, CASE op WHEN 'delete' THEN 2 ELSE 1 END, value FROM cell_mutations),
+acting AS (
+  SELECT *, row_number() OVER (PARTITION BY rowkey, family, qualifier, t ORDER BY force DESC, value DESC NULLS LAST) AS place FROM actions)
+SELECT rowkey, family, qualifier, valid_from, valid_to, value FROM (
+  SELECT rowkey, family, qualifier, t AS valid_from, lead(t) OVER (PARTITION BY rowkey, family, qualifier ORDER BY t) AS valid_to, value, force
+  FROM acting WHERE place = 1) WHERE force < 2
+"""

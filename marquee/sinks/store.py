@@ -150,6 +150,11 @@ class Store:
     def version_path(self, name: str, version: int) -> str:
         return f"{self.path(name)}/v{version:06d}"
 
+    def commit_version(self, folder: str) -> None:
+        """Mark a version that consists of several folders as whole."""
+        fs, path = self._fs(f"{folder}/_SUCCESS")
+        fs.create(path, True).close()
+
     def read_current(self, name: str) -> DataFrame | None:
         versions = self.versions(name)
         if not versions:

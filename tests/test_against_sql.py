@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.plans import cells, cells_sql, collections, collections_sql, ingest, ingest_sql
-from marquee.plans import statistics, statistics_sql, tags, text, text_sql, validation
+from marquee.plans import search, search_sql, statistics, statistics_sql, tags, text, text_sql, trends, trends_sql, validation
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 CASES = {
@@ -58,6 +58,12 @@ CASES = {
     "all_pairs": (text.all_pairs, text_sql.REGION_SUPPLIER_PAIRS_SQL),
     "movie_profile": (statistics.movie_profile, statistics_sql.MOVIE_PROFILE_SQL),
     "genre_monthly_trend": (statistics.genre_monthly_trend, statistics_sql.GENRE_MONTHLY_TREND_SQL),
+    "user_retention_cohorts": (trends.user_retention_cohorts, trends_sql.RETENTION_COHORTS_SQL),
+    "trending_movies": (trends.trending_movies, trends_sql.TRENDING_MOVIES_SQL),
+    "user_taste_drift": (trends.user_taste_drift, trends_sql.TASTE_DRIFT_SQL),
+    "movie_search_index": (search.movie_search_index, search_sql.SEARCH_INDEX_SQL),
+    "search_movies": (search.search_movies, search_sql.SEARCH_ANSWERS_SQL),
+    "cell_history": (cells.cell_history, cells_sql.CELL_HISTORY_SQL),
 }
 
 
