@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. A session without one gets a
-    temporary folder, which only suits a single machine."""
+    temporary folder if it runs on a single machine; a cluster must name one."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     if not folder:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-text-"))
         folder = spark.sparkContext.getCheckpointDir()
