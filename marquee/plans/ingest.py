@@ -8,12 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.lineage import reuse
 from marquee.operators import catalog as cat
 from marquee.operators import tags as tag_ops
 from marquee.plans.concurrent import run_together
 from marquee.plans.data_folder import DataFolder
 from marquee.sinks.layout import cluster_by_key as write_clustered
-from marquee.sinks.layout import search_documents
+from marquee.sinks.layout import files_per_key, search_documents, write_grid
 from marquee.sinks.store import Store
 from marquee.sources import lines as line_parsers
 
@@ -118,6 +119,13 @@ def _write_clustered_copies(store: Store, movies: DataFrame, ratings: DataFrame,
     return written[0]
 
 
+def ratings_by_two_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one copy of the ratings that serves lookups by user and by movie alike, as table
+    ``ratings_by_two_keys``, and report how many files such a lookup reads."""
+    ds = DataFolder(spark, data_dir)
+    return files_per_key(write_grid(ds.store, reuse(ds.ratings()), "ratings_by_two_keys", "uid", "mid"), ["uid", "mid"])
+
+
 def load_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole catalog load, rerunnable: quarantine bad lines, replace stored
     movies, ratings, tags, movies_with_tags and the search documents, write

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import catalog as cat
+from marquee.operators import fair_scores
 from marquee.operators import genres as gen
 from marquee.operators import profiles
 from marquee.operators import ratings as rat
@@ -119,3 +120,10 @@ def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre and UTC month: rating lines and mean score."""
     ds = DataFolder(spark, data_dir)
     return profiles.genre_monthly_trend(ds.catalog(), ds.ratings())
+
+
+def fair_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie scores corrected for generous or strict raters and for few ratings, from every user's
+    current score between half a star and five stars."""
+    latest = rat.latest_user_ratings(DataFolder(spark, data_dir).ratings())
+    return fair_scores.fair_scores(latest.where("score between 0.5 and 5"))

@@ -37,3 +37,9 @@ WITH tokens AS (
                 FROM rated JOIN tokens USING (mid) GROUP BY uid)
 SELECT uid, n_recent, n_before, sum(abs(r - b)) / 2 AS drift FROM mixes JOIN movies USING (uid) WHERE n_recent > 0 AND n_before > 0 GROUP BY ALL
 """
+
+RATING_SESSIONS_SQL = f"""
+WITH gaps AS (SELECT *, timestamp::HUGEINT - lag(timestamp) OVER (PARTITION BY uid ORDER BY timestamp) AS gap FROM ({VALID_RATINGS_SQL})),
+     numbered AS (SELECT *, count(*) FILTER (gap IS NULL OR gap > 86400) OVER (PARTITION BY uid ORDER BY timestamp) AS session FROM gaps)
+SELECT uid, min(timestamp) AS start_ts, max(timestamp) AS end_ts, count(*) AS n_ratings, count(DISTINCT mid) AS n_movies FROM numbered GROUP BY uid, session
+"""

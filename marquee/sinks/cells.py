@@ -30,7 +30,7 @@ class CellTable:
 
     def create_if_absent(self, families: list[str]) -> "CellTable":
         """Create the table with ``families`` unless it exists already."""
-        if not self.store.exists(self._families_name):
+        if not self.store.is_whole(self._families_name):
             spark = self.store.spark
             spark.createDataFrame([(f,) for f in families], "family string").write.mode(
                 "overwrite").parquet(self.store.path(self._families_name))

@@ -129,6 +129,10 @@ class Store:
         fs, path = self._fs(self.path(name))
         return fs.exists(path)
 
+    def is_whole(self, name: str) -> bool:
+        """Whether the last write of table ``name`` ran to its end."""
+        return self.exists(f"{name}/_SUCCESS")
+
     # -- versioned tables ---------------------------------------------------
     def _fs(self, location: str):
         jvm = self.spark.sparkContext._jvm

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.plans import cells, cells_sql, collections, collections_sql, ingest, ingest_sql
-from marquee.plans import search, search_sql, statistics, statistics_sql, tags, text, text_sql, trends, trends_sql, validation
+from marquee.plans import recommend, search, search_sql, similarity_sql, statistics, statistics_sql, tags, text, text_sql, trends, trends_sql, validation
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 CASES = {
@@ -116,3 +116,11 @@ def test_stored_job_matches_sql(spark, name):
     job, sql = STORED_CASES[name]
     path = data_dir("sf0.01")
     assert_same_rows(job(spark, path).collect(), duckdb_rows(path, sql))
+
+
+def test_recommender_hits_match_sql(spark):
+    path = data_dir("sf0.01")
+    rows = recommend.compare_recommenders(spark, path).collect()
+    assert_same_rows([r for r in rows if r.method != "factors"], duckdb_rows(path, similarity_sql.RECOMMENDER_HITS_SQL))
+    factors = next(r for r in rows if r.method == "factors")
+    assert factors.n_users == rows[0].n_users and 0 < factors.n_hits <= factors.n_users
