@@ -6,6 +6,10 @@ that its terms are not taken for words of every text. The terms in the band are
 random lexicon subsets. Of each subset a document's distinct terms are sorted
 and hashed; the fingerprint is the list of these hashes. A small edit changes a
 few of them, so the share of equal ones tells how alike two texts are.
+
+Any edit of a long text would reach every subset, as each holds many of its terms. Long texts therefore
+have further subsets of thinned lexicons, with one term in 8 up to one in 128, which hold one or two
+terms each. Two texts are compared by the thinnest lexicon that both have.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import functions as F
 from marquee.llm.scratch import stored
 
 SUBSETS = 32  # a power of two, 8 at least
+THINNED_SUBSETS = 16
+THINNED = {8: 128, 16: 256, 32: 512, 64: 1024, 128: 2048}  # one term in so many, for texts of so many terms up to four times as many
 IDF_BAND = (1.5, 4.5)
 SLOTS = 4096  # a power of two
 
@@ -72,20 +78,39 @@ def lexicon_terms(text: Column, known: Column) -> Column:
 
 
 def subset_hashes(ordered: Column, otherwise: Column) -> Column:
-    """One hash per lexicon subset over the sorted terms in it ('' where the
+    """One 32-bit hash per lexicon subset over the sorted terms in it (null where the
     document has none). A text without any term gets ``otherwise``."""
     # Dealt in two steps, by three bits and by two more, so that each term is looked at 12 times and not 32.
     eighths = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.filter(ordered, lambda term: term.bitwiseAND(F.lit(7)) == i))
     subsets = F.flatten(F.transform(eighths, lambda some: F.transform(
         F.array(*[F.lit(i) for i in range(0, SUBSETS, 8)]), lambda i: F.filter(some, lambda term: term.bitwiseAND(F.lit(SUBSETS - 8)) == i))))
-    hashes = F.transform(subsets, lambda some: F.when(
-        F.size(some) > 0, F.substring(F.lower(F.hex(F.xxhash64(some))), 1, 8)).otherwise(""))
-    return F.when(F.size(ordered) > 0, hashes).otherwise(F.array(F.lower(F.hex(otherwise))))
+    for one_in, least in THINNED.items():
+        # Bits that the subsets above and the lookup do not use choose the terms, and further bits deal them.
+        few = F.filter(ordered, lambda term: F.size(ordered).between(least, 4 * least - 1 if one_in < max(THINNED) else 2**31 - 1) & (F.shiftrightunsigned(term, 8).bitwiseAND(F.lit(one_in - 1)) == 0))
+        subsets = F.concat(subsets, F.transform(F.array(few), lambda thin: F.transform(F.sequence(F.lit(0), F.lit(THINNED_SUBSETS - 1)), lambda i: F.filter(
+            thin, lambda term: F.shiftrightunsigned(term, 16).bitwiseAND(F.lit(THINNED_SUBSETS - 1)) == i)))[0])
+    hashes = F.transform(subsets, lambda some: F.when(F.size(some) > 0, F.shiftright(F.xxhash64(some), 32).cast("int")))
+    return F.when(F.size(ordered) > 0, hashes).otherwise(F.array(F.shiftright(otherwise, 32).cast("int")))
+
+
+def written(hashes: Column) -> Column:
+    """The hashes as text: eight hex digits each, nothing for a subset without terms."""
+    return F.array_join(F.transform(hashes, lambda part: F.coalesce(F.lower(F.right(F.concat(F.lit("0000000"), F.hex(part)), F.lit(8))), F.lit(""))), "-")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes among the subsets that either document has terms of."""
-    pairs = F.zip_with(a, b, lambda x, y: F.when((F.coalesce(x, F.lit("")) != "") | (F.coalesce(y, F.lit("")) != ""),
+    """Share of equal hashes among the subsets that either document has terms of, within
+    the thinnest lexicon that both documents have subsets of."""
+    result = equal_share(F.slice(a, 1, SUBSETS), F.slice(b, 1, SUBSETS))
+    for level in range(len(THINNED)):
+        some, other = (F.slice(hashes, 1 + SUBSETS + level * THINNED_SUBSETS, THINNED_SUBSETS) for hashes in (a, b))
+        both = F.exists(some, lambda part: part.isNotNull()) & F.exists(other, lambda part: part.isNotNull())
+        result = F.when(both, equal_share(some, other)).otherwise(result)
+    return result
+
+
+def equal_share(a: Column, b: Column) -> Column:
+    pairs = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() | y.isNotNull(),
                                                 F.coalesce((x == y).cast("int"), F.lit(0))))
     used = F.filter(pairs, lambda equal: equal.isNotNull())
     return F.aggregate(used, F.lit(0), lambda total, equal: total + equal) / F.size(used)
@@ -134,7 +159,7 @@ def fingerprints(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> D
                                  subset_hashes(F.col("own"), F.col("text_hash")).alias("parts"),
                                  subset_hashes(F.col("other"), F.col("edited_hash")).alias("edited_parts")), "fingerprints")
     return with_next(hashed, "parts", "next_parts").select(
-        "doc_id", "n_chars", "edited_sha256", F.array_join("parts", "-").alias("fingerprint"),
-        F.array_join("edited_parts", "-").alias("edited_fingerprint"),
+        "doc_id", "n_chars", "edited_sha256", written(F.col("parts")).alias("fingerprint"),
+        written(F.col("edited_parts")).alias("edited_fingerprint"),
         likeness(F.col("parts"), F.col("edited_parts")).alias("near_edited"),
         likeness(F.col("parts"), F.col("next_parts")).alias("near_next"))
