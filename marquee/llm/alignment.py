@@ -34,6 +34,7 @@ from marquee.llm.scratch import stored
 from marquee.llm.tokens import UNSURE
 from marquee.llm.words import portions
 
+SHORT = 64  # intervals of so many ends are searched whole
 KNOWN_PAIRS = 1 << 20  # so many of the most frequent id pairs are looked up in memory, the others are joined
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -113,10 +114,20 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
     """Which of the ascending ``ends_a`` are among the ascending ``ends_b``.
 
     All intervals of a level are searched at once. In each, ends are bisected from
-    its middle outwards until one is common; what was looked at is not looked at again."""
+    its middle outwards until one is common; what was looked at is not looked at again.
+    Short intervals are not divided further: all their ends are looked up in one step."""
     common = np.zeros(len(ends_a), bool)
     low, high = np.array([0]), np.array([len(ends_a)])
     while len(low):
+        size = high - low
+        short = size <= SHORT
+        n = size[short]
+        look = np.repeat(low[short] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        at = np.minimum(np.searchsorted(ends_b, ends_a[look]), len(ends_b) - 1)
+        common[look] = ends_b[at] == ends_a[look]
+        low, high = low[~short], high[~short]
+        if not len(low):
+            break
         middle = (low + high) // 2
         before, after = middle.copy(), middle.copy()  # [before, after) has been looked at
         left, right = [], []

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from marquee.llm import alignment, html, ngram_join, passages, prefix_trie, private
@@ -183,3 +184,15 @@ def test_any_column_survives_near_duplicates(spark):
     rows = [(1, "some words that are here twice", 5, "a", 2), (2, "some words that are here twice", 6, "b", 3), (3, None, 7, "c", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept_id long, kept_text string, hash long")
     assert sorted(map(tuple, ngram_join.one_of_each(docs).collect())) == [rows[0], rows[2]]
+
+
+def test_shared_cuts_search_short_intervals_in_one_step(monkeypatch):
+    rng = np.random.default_rng(5)
+    steps = []
+    search = np.searchsorted
+    monkeypatch.setattr(alignment.np, "searchsorted", lambda *given: steps.append(1) or search(*given))
+    for size in (1, 64, 65, 5000):
+        ends_a, ends_b = (np.append(np.sort(rng.choice(3 * size, size - 1, replace=False)), 3 * size) for _ in range(2))
+        steps.clear()
+        assert (alignment.shared_cuts(ends_a, ends_b) == np.isin(ends_a, ends_b)).all()
+        assert size > 64 or len(steps) == 1
