@@ -3,25 +3,59 @@
 With ``mean`` over all scores, every movie gets an offset ``a`` and every user an offset ``b``
 such that the sum of ``(score - mean - a - b)^2`` over all rows plus ``shrinkage`` times the sum
 of all squared offsets is least. A user's best offset follows from the offsets of the movies
-rated, which leaves one linear equation per movie. Conjugate gradients solve these: each step
-sends one number per movie to its raters and one number per user back to the movies, so only
-sums are shuffled and no pair of movies is ever built.
+rated, which leaves one linear equation per movie. Conjugate gradients solve these. Users are
+dealt to blocks, each with the lists of movies that its users rated. A step sends every block one
+number per movie and gets back one sum per movie, so no pair of movies is ever built, no score is
+joined again, and nothing is broadcast through the driver, however many steps there are.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.shipping import ship_by_value
 
-def _through_raters(scores: DataFrame, per_movie: DataFrame, shrinkage: float) -> DataFrame:
+ship_by_value(__name__)
+
+SCORES_PER_BLOCK = 8_000_000  # what one task holds
+
+
+def _user_lists(scores: DataFrame) -> tuple[DataFrame, int]:
+    """``block, mids`` with one row per user, and the number of blocks: as few as tasks can hold,
+    but several for small inputs, to keep many tasks busy."""
+    n = scores.count()
+    blocks = max(1, -(-n // SCORES_PER_BLOCK), min(16, -(-n // 100_000)))
+    block = F.pmod(F.xxhash64("uid"), F.lit(blocks)).cast("int")
+    return scores.groupBy("uid").agg(F.collect_list("mid").alias("mids")).select(block.alias("block"), "mids"), blocks
+
+
+def _share(shrinkage: float):
+    def compute(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
+        if users.empty:
+            return pd.DataFrame({"mid": [], "coupled": []})
+        movies = movies.sort_values("mid")
+        mids, value = movies["mid"].to_numpy(), movies["value"].to_numpy()
+        sizes = users["mids"].str.len().to_numpy()
+        place = np.searchsorted(mids, np.concatenate(users["mids"].to_numpy()))
+        held = np.add.reduceat(value[place], np.cumsum(sizes) - sizes) / (sizes + shrinkage)
+        coupled = np.bincount(place, weights=np.repeat(held, sizes), minlength=len(mids))
+        rated = np.flatnonzero(np.bincount(place, minlength=len(mids)))
+        return pd.DataFrame({"mid": mids[rated], "coupled": coupled[rated]})
+
+    return compute
+
+
+def _through_raters(lists: DataFrame, blocks: int, per_movie: DataFrame, shrinkage: float) -> DataFrame:
     """``mid, coupled``: each user averages ``value`` over the movies rated (shrunk), each
     movie adds up what its users hold."""
-    held = scores.join(per_movie, "mid").groupBy("uid").agg(
-        (F.sum("value") / (F.count(F.lit(1)) + F.lit(shrinkage))).alias("held"))
-    return scores.select("uid", "mid").join(held, "uid").groupBy("mid").agg(F.sum("held").alias("coupled"))
+    copies = per_movie.select("mid", "value", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    shared = lists.groupBy("block").cogroup(copies.groupBy("block")).applyInPandas(_share(shrinkage), "mid long, coupled double")
+    return shared.groupBy("mid").agg(F.sum("coupled").alias("coupled"))
 
 
 def fair_scores(current: DataFrame, shrinkage: float = 5.0, tolerance: float = 1e-4) -> DataFrame:
@@ -35,18 +69,20 @@ def fair_scores(current: DataFrame, shrinkage: float = 5.0, tolerance: float = 1
     scores = current.select("uid", "mid", "score").checkpoint()
     mean = scores.agg(F.avg("score")).first()[0] or 0.0
     weight = F.col("n_users") + F.lit(shrinkage)
+    lists, blocks = _user_lists(scores)
+    lists = lists.checkpoint()
 
     # What the movies' equations must equal: scores above the mean, less the users' share.
     above = scores.withColumn("above", F.col("score") - F.lit(mean))
     users = above.groupBy("uid").agg((F.sum("above") / (F.count(F.lit(1)) + F.lit(shrinkage))).alias("generous"))
-    state = above.join(users, "uid").groupBy("mid").agg(
+    state = above.join(users.hint("merge"), "uid").groupBy("mid").agg(
         F.count(F.lit(1)).alias("n_users"), F.avg("score").alias("avg_score"),
         F.sum(F.col("above") - F.col("generous")).alias("residual"),
     ).select("*", F.lit(0.0).alias("offset"), (F.col("residual") / weight).alias("step")).checkpoint()
 
     while True:
-        coupled = _through_raters(scores, state.select("mid", F.col("step").alias("value")), shrinkage)
-        state = state.join(coupled, "mid").withColumn("image", weight * F.col("step") - F.col("coupled")) \
+        coupled = _through_raters(lists, blocks, state.select("mid", F.col("step").alias("value")), shrinkage)
+        state = state.join(coupled.hint("merge"), "mid").withColumn("image", weight * F.col("step") - F.col("coupled")) \
             .drop("coupled").checkpoint()
         r, q = F.col("residual"), F.col("image")
         rr, rq, qq, wrr, wrq, wqq, curvature = state.agg(

@@ -51,6 +51,19 @@ def test_fair_scores_of_nothing_and_of_equal_scores(spark):
     assert sorted((r.mid, r.fair_score) for r in fair_scores(alike).collect()) == [(1, 3.0), (2, 3.0)]
 
 
+def test_steps_of_fair_scores_broadcast_nothing(spark, monkeypatch):
+    frames = type(spark.range(1))
+    plans, checkpoint = [], frames.checkpoint
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **options)
+
+    monkeypatch.setattr(frames, "checkpoint", noted)
+    fair_scores(spark.createDataFrame(scattered(20, 10, 0.3), RATING))
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
 SESSION_TIMES = {1: [0, 86_400, 172_801, 172_801], 2: [-2**63, -5, 5, 2**63 - 1], 3: [65_535, 65_536, 200_000]}
 
 
