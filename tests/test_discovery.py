@@ -71,6 +71,17 @@ def test_index_ignores_case_and_composition_of_accents(spark, catalog):
     assert [(row["rank"], row.mid) for row in found] == [(1, 1), (2, 2)]
 
 
+def test_a_frequent_term_makes_no_row_per_phrase_and_movie(spark):
+    index = spark.range(3_000).select(F.explode(F.array(F.lit("film"), F.concat(F.lit("t"), F.col("id") % 100))).alias("term"), F.col("id").alias("mid"),
+                                      F.lit(1).alias("in_name"), *(F.lit(0).alias(f"in_{name}") for name in ("descri", "people", "tags")))
+    phrases = spark.range(100).select(F.concat(F.lit("film t"), "id").alias("phrase"))
+    found = search.answers(index, phrases)
+    assert [(r["rank"], r.mid) for r in found.where("phrase = 'film t7'").orderBy("rank").collect()] == [(n + 1, 7 + 100 * n) for n in range(10)]
+    found.write.format("noop").mode("overwrite").save()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsIn" in plan and "keys=[phrase" not in plan
+
+
 def test_index_lookup_reads_few_files(spark, tmp_path):
     from marquee.sinks.layout import write_sorted_version
 
