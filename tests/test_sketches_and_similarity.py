@@ -84,3 +84,13 @@ def test_similarity_chunked_path_matches_brute_force(spark):
     current = similarity.current_scores(spark, path)
     chunked = cosine_top_k(current, block_movies=128, chunk_rows=5_000, batch_rows=2_000)
     assert_same_rows(chunked.collect(), duckdb_rows(path, similarity_sql.SIMILAR_MOVIES_SQL))
+
+
+def test_scores_travel_as_one_row_per_movie_and_region(spark):
+    from marquee.operators.similarity import similar_movies as cosine_top_k
+
+    rows = [(user, movie, 1.0 + (user * movie) % 5) for user in range(40) for movie in range(60) if (user + movie) % 3]
+    scores = spark.createDataFrame(rows, "uid long, mid long, score double")
+    in_many_blocks = cosine_top_k(scores, block_movies=4, batch_rows=50)
+    assert_same_rows(in_many_blocks.collect(), cosine_top_k(scores).collect())
+    assert "collect_list(uid" in in_many_blocks._jdf.queryExecution().executedPlan().toString()
