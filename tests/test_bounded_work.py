@@ -24,7 +24,7 @@ def _stored_ratings(spark):
 def test_more_ratings_are_grouped_by_more_tasks(spark, monkeypatch):
     ratings = _stored_ratings(spark)
     monkeypatch.setattr(partitions, "BYTES_PER_TASK", partitions.stored_bytes(ratings) // 40)
-    for grouped in (rat.daily_rating_volume(ratings),):
+    for grouped in (rat.latest_user_ratings(ratings), rat.daily_rating_volume(ratings)):
         assert max(_tasks(grouped)) >= 20
 
 
