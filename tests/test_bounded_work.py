@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 
+from pyspark.sql import functions as F
+
 from marquee.functions import partitions
+from marquee.operators import trends
 from marquee.operators import ratings as rat
 from tests.conftest import assert_same_rows
 
@@ -24,7 +27,8 @@ def _stored_ratings(spark):
 def test_more_ratings_are_grouped_by_more_tasks(spark, monkeypatch):
     ratings = _stored_ratings(spark)
     monkeypatch.setattr(partitions, "BYTES_PER_TASK", partitions.stored_bytes(ratings) // 40)
-    for grouped in (rat.latest_user_ratings(ratings), rat.daily_rating_volume(ratings)):
+    catalog = spark.createDataFrame([(1, "Drama")], "mid long, genres string")
+    for grouped in (rat.latest_user_ratings(ratings), rat.daily_rating_volume(ratings), trends.taste_drift(ratings, catalog, F.lit(197301))):
         assert max(_tasks(grouped)) >= 20
 
 
