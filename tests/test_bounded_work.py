@@ -8,9 +8,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from marquee.functions import partitions
-from marquee.operators import trends
+from marquee.functions.lineage import is_stored, stored
+from marquee.operators import recommend, trends
 from marquee.operators import ratings as rat
-from tests.conftest import assert_same_rows
 
 
 def _tasks(df) -> list[int]:
@@ -36,3 +36,19 @@ def test_daily_volume_counts_lines_users_and_movies(spark):
     rows = [(1, 1, 3.0, 10), (1, 1, 3.0, 10), (1, 2, 3.0, 20), (2, 2, 3.0, 86_399), (2, 2, 3.0, 86_400)]
     found = rat.daily_rating_volume(spark.createDataFrame(rows, "uid long, mid long, score double, timestamp long")).collect()
     assert sorted((str(row.day), *row[1:]) for row in found) == [("1970-01-01", 4, 2, 2), ("1970-01-02", 1, 1, 1)]
+
+
+def test_stored_rows_are_freed_by_whoever_stored_them(spark):
+    rows = spark.range(10)
+    with stored(rows):
+        with stored(rows):
+            assert rows.count() == 10
+        assert is_stored(rows)
+    assert not is_stored(rows)
+
+
+def test_models_of_mixed_settings_come_in_order_and_free_the_scores(spark):
+    scores = spark.createDataFrame([(u, m, 1.0 + (u * m) % 5) for u in range(9) for m in range(8)], "uid long, mid long, score double")
+    settings = [recommend.FactorSettings(rank=rank, max_iter=2, bias_shrinkage=shrinkage) for rank, shrinkage in ((2, 5.0), (3, 1.0), (4, 5.0))]
+    assert [model.als.rank for model in recommend.fit_several(scores, settings)] == [2, 3, 4]
+    assert not is_stored(scores)
