@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from marquee.functions import partitions
 from marquee.functions.lineage import is_stored, stored
-from marquee.operators import recommend, trends
+from marquee.operators import comparison, recommend, trends
 from marquee.operators import ratings as rat
+from marquee.operators.similarity import similar_movies
+from tests.conftest import assert_same_rows
 
 
 def _tasks(df) -> list[int]:
@@ -52,3 +54,18 @@ def test_models_of_mixed_settings_come_in_order_and_free_the_scores(spark):
     settings = [recommend.FactorSettings(rank=rank, max_iter=2, bias_shrinkage=shrinkage) for rank, shrinkage in ((2, 5.0), (3, 1.0), (4, 5.0))]
     assert [model.als.rank for model in recommend.fit_several(scores, settings)] == [2, 3, 4]
     assert not is_stored(scores)
+
+
+def test_a_movie_too_large_for_a_region_is_compared_apart(spark):
+    rows = [(user, movie, 1.0 + (user * movie) % 5) for user in range(40) for movie in range(30) if movie < 2 or (user + movie) % 4 == 0]
+    scores = spark.createDataFrame(rows, "uid long, mid long, score double")
+    apart = similar_movies(scores, block_movies=4, chunk_rows=120)
+    assert "heavy_mid" in apart._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(apart.collect(), similar_movies(scores).collect())
+
+
+def test_similar_unseen_adds_up_all_lists(spark):
+    train = spark.createDataFrame([(1, 1), (1, 2), (2, 3)], "uid long, mid long")
+    alike = spark.createDataFrame([(1, 3, 0.5), (2, 3, 0.25), (1, 4, 0.6), (1, 2, 0.9), (3, 1, 0.1)], "mid long, other_mid long, sim double")
+    found = comparison.similar_unseen(train, spark.createDataFrame([(1,), (2,)], "uid long"), alike, k=1)
+    assert sorted(map(tuple, found.collect())) == [(1, 3), (2, 1)]
