@@ -2,8 +2,8 @@
 
 Ratings are first reduced to activity, one row per user, time slot and movie. A slot is no longer
 than the allowed pause, so its ratings always share a session, and activity from different
-batches adds up in any order. Only slots are then put in order, at most one row per slot in
-which a user was active, however much that user rated.
+batches adds up in any order. Activity is then moved once, to its user's other activity, and
+everything else happens where it lies; a user with very much of it is sorted on disk.
 """
 
 from __future__ import annotations
@@ -30,12 +30,13 @@ def add_up_activity(parts: DataFrame) -> DataFrame:
 
 def sessions(activity: DataFrame, pause: int = DAY) -> DataFrame:
     """``uid, start_ts, end_ts, n_ratings, n_movies`` per longest run of a user's ratings whose
-    neighbours lie at most ``pause`` seconds apart. ``activity`` must come from the same pause."""
-    in_order = Window.partitionBy("uid").orderBy("slot")
-    slots = activity.groupBy("uid", "slot").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    neighbours lie at most ``pause`` seconds apart. ``activity`` must come from the same pause; rows
+    of one slot and movie that were not added up yet count together."""
+    in_order = Window.partitionBy("uid").orderBy("first_ts")
+    until_now = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_before = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     # A gap too wide for 64 bits is NULL, and a pause in any case.
-    goes_on = F.coalesce(F.try_subtract("first_ts", F.lag("last_ts").over(in_order)) <= pause, F.lit(False))
-    begun = slots.select("uid", "slot", F.when(~goes_on, F.col("first_ts")).alias("begin"))
-    started = begun.select("uid", "slot", F.last("begin", ignorenulls=True).over(in_order).alias("start_ts"))
-    return activity.join(started, ["uid", "slot"]).groupBy("uid", "start_ts").agg(
+    goes_on = F.coalesce(F.try_subtract("first_ts", last_before) <= pause, F.lit(False))
+    begun = activity.withColumn("begin", F.when(~goes_on, F.col("first_ts")))
+    return begun.withColumn("start_ts", F.max("begin").over(until_now)).groupBy("uid", "start_ts").agg(
         F.max("last_ts").alias("end_ts"), F.sum("n").alias("n_ratings"), F.count_distinct("mid").alias("n_movies"))

@@ -74,6 +74,13 @@ def test_sessions_split_after_the_pause_only(spark):
                      (2, 2**63 - 1, 2**63 - 1, 1, 1), (3, 65_535, 65_536, 2, 2), (3, 200_000, 200_000, 1, 1)}
 
 
+def test_sessions_move_activity_once(spark):
+    rows = spark.createDataFrame([(1, 2, 3.0, 4)], RATING)
+    activity = spark.createDataFrame(rating_activity(rows).collect(), "uid long, slot long, mid long, n long, first_ts long, last_ts long")
+    plan = sessions(activity)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_activity_of_batches_adds_up_in_any_order(spark):
     rows = [(1, m % 7, 3.0, m * 50_000 % 3_000_000) for m in range(90)]
     whole = sessions(rating_activity(spark.createDataFrame(rows, RATING))).collect()
