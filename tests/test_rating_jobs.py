@@ -114,6 +114,14 @@ def test_monthly_counts_keep_lines_dated_ahead_of_their_file(spark, tmp_path):
     assert spark.read.parquet(store.path("streaming/monthly_counts/quarantine")).count() == 1
 
 
+def test_monthly_counts_parse_each_batch_once(spark, tmp_path, monkeypatch):
+    parse, parsed = jobs.line_parsers.parse_lines, []
+    monkeypatch.setattr(jobs.line_parsers, "parse_lines", lambda lines, fmt: parsed.append(fmt) or parse(lines, fmt))
+    land(spark, tmp_path / "landing", "ratings/199601/node-00.csv", ["1,5,3.0,820454400"])
+    found = jobs.maintain_monthly_counts(spark, str(tmp_path / "landing"), Store(spark, str(tmp_path / "store"))).collect()
+    assert [tuple(r) for r in found] == [(199601, 5, 1)] and len(parsed) == 1
+
+
 def test_grid_serves_lookups_by_both_keys(spark, tmp_path):
     rng = random.Random(3)
     # A third of all rows belongs to one user, another third to one movie.
